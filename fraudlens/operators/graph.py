@@ -273,8 +273,9 @@ def merge_graph_features(cards: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-CARD_DEFAULTS = {"risk_tier": F.lit(0), "is_blocked": F.lit(False), "customer_segment": F.lit("retail"),
-                 "card_age_days": F.lit(config.DEFAULT_CARD_AGE_DAYS), "card_brand": F.lit(config.DEFAULT_CARD_BRAND)}
+# Profile values of a card created from graph features alone.
+CARD_DEFAULTS = {"risk_tier": 0, "is_blocked": False, "customer_segment": "retail",
+                 "card_age_days": config.DEFAULT_CARD_AGE_DAYS, "card_brand": config.DEFAULT_CARD_BRAND}
 
 
 def patch_card_profiles(cards: DataFrame, feats: DataFrame, create_missing: bool = False) -> DataFrame:
@@ -295,7 +296,7 @@ def patch_card_profiles(cards: DataFrame, feats: DataFrame, create_missing: bool
     skipped = F.col("status") == "skipped"
 
     def field(name: str, dtype: str) -> Column:
-        base = F.when(created, CARD_DEFAULTS[name]).otherwise(F.col(name))
+        base = F.when(created, F.lit(CARD_DEFAULTS[name])).otherwise(F.col(name))
         return F.when(skipped, F.lit(None)).otherwise(base).cast(dtype).alias(name)
 
     graph_score = F.when(F.col("status").isin("patched", "created"), F.col("_fs")).when(

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from fraudlens import config
 from fraudlens.functions.columns import is_decline
@@ -93,7 +94,7 @@ def rule_features(enriched: DataFrame) -> DataFrame:
     )
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def score_jitter(tx: pd.Series, card: pd.Series, merchant: pd.Series) -> pd.Series:
     """Deterministic jitter in [0, 0.05]: 4-byte BLAKE2b of 'tx|card|merchant', big-endian."""
     def one(a, b, c) -> float:

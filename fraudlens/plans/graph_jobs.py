@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.operators import clean, graph
+from fraudlens.plans import common
 from fraudlens.sources import sinks
 from fraudlens.sources.tables import Lake
 
@@ -94,3 +95,34 @@ def merge_graph_features(spark: SparkSession, root: str, lake: str | None = None
     if lake:
         bad.write.mode("overwrite").parquet(f"{lake}/graph_feature_errors")
     return good
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ENTITY_EDGES_SQL = "WITH " + common.FIRST_ARRIVAL_CTE + """
+SELECT 'card:' || card_id AS src, 'paid_at' AS rel, 'merchant' AS dst_type, 'merchant:' || merchant_id AS dst,
+       transaction_id, amount, event_ts FROM fa WHERE card_id IS NOT NULL AND merchant_id IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'card:' || card_id, 'used_device', 'device', 'device:' || device_fingerprint, NULL, NULL, NULL
+FROM fa WHERE card_id IS NOT NULL AND device_fingerprint IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'card:' || card_id, 'used_ip', 'ip', 'ip:' || ip, NULL, NULL, NULL
+FROM fa WHERE card_id IS NOT NULL AND ip IS NOT NULL
+"""
+
+CARD_LABELS_SQL = "WITH " + common.FIRST_ARRIVAL_CTE + """
+SELECT card_id, bool_or(coalesce(ring_id <> '', false)) AS in_ring, count(*) AS n, CAST(sum(is_fraud) AS BIGINT) AS frauds
+FROM fa JOIN txn_labels USING (transaction_id) WHERE card_id IS NOT NULL GROUP BY card_id
+"""
+
+RING_SUMMARY_SQL = "WITH " + common.FIRST_ARRIVAL_CTE + """
+SELECT ring_id, count(*) AS n, count(DISTINCT card_id) AS cards, count(DISTINCT device_fingerprint) AS devices
+FROM fa JOIN txn_labels USING (transaction_id) WHERE ring_id <> '' GROUP BY ring_id
+"""
+
+TOP_RING_CARDS_SQL = """
+WITH r AS (SELECT CAST(row_number() OVER (ORDER BY ring_score DESC, card_id ASC) AS INT) AS rank, card_id, ring_score,
+                  ring_score > 0.5 AS above_half
+           FROM card_profiles WHERE ring_score IS NOT NULL QUALIFY rank <= 100)
+SELECT *, count(*) FILTER (WHERE above_half) OVER () AS n_above_half FROM r
+"""

@@ -186,3 +186,13 @@ def amount_histogram(spark: SparkSession, root: str, cap: float = 1500.0, bins:
         F.when(F.col("id") == bins, F.lit(hi)).otherwise(F.lit(lo) + F.col("id") * F.lit(width)).alias("upper"))
     return edges.join(counts, "bin", "left").select("bin", "lower", "upper",
                                                     F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FRAUD_PROFILE_SQL = "WITH " + common.FIRST_ARRIVAL_CTE + """
+SELECT c.issue_country AS card_country, count(*) AS n, CAST(sum(l.is_fraud) AS BIGINT) AS frauds,
+       sum(l.is_fraud) / count(*) AS fraud_rate
+FROM fa JOIN txn_labels l USING (transaction_id) LEFT JOIN card_profiles c ON c.card_id = fa.card_id
+GROUP BY 1
+"""

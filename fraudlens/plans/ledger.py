@@ -246,3 +246,115 @@ def refresh_day(spark: SparkSession, root: str, date: dt.date | str | None = Non
         counts.append((name, value, df.count()))
     facts.unpersist()
     return spark.createDataFrame(counts, "table_name string, slice string, row_count bigint")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CONVERT_CURRENCY_SQL = """
+WITH fx AS (SELECT DISTINCT fx_date, currency_code, rate_to_eur FROM fx_rates)
+SELECT t.tx_id, t.eventhub_offset, t.currency, t.amount,
+       CAST(CASE WHEN t.currency = 'EUR' THEN t.amount ELSE round(t.amount * coalesce(f.rate_to_eur, 1), 2) END
+            AS DECIMAL(18,2)) AS amount_eur,
+       NOT coalesce(t.currency = 'EUR', false) AND f.rate_to_eur IS NULL AS fx_missing
+FROM raw_transactions t
+LEFT JOIN fx f ON f.fx_date = CAST(t.booking_ts AT TIME ZONE 'UTC' AS DATE) AND f.currency_code = t.currency
+WHERE t.tx_id IS NOT NULL
+"""
+
+TOKENIZE_PANS_SQL = """
+SELECT tx_id, eventhub_offset,
+       CASE WHEN pan_token IS NULL OR starts_with(pan_token, 'pt_') THEN pan_token
+            ELSE 'pt_' || substr(sha256(pan_token), 1, length(pan_token)) END AS pan_token,
+       coalesce(NOT (pan_token IS NULL OR starts_with(pan_token, 'pt_')), false) AS was_raw
+FROM raw_transactions WHERE tx_id IS NOT NULL
+"""
+
+RESOLVE_ISSUER_SQL = """
+WITH t AS (SELECT tx_id, eventhub_offset,
+                  CASE WHEN pan_token IS NULL THEN NULL WHEN starts_with(pan_token, 'pt_') THEN substr(pan_token, 4, 6)
+                       ELSE substr(pan_token, 1, 6) END AS bin
+           FROM raw_transactions WHERE tx_id IS NOT NULL)
+SELECT t.tx_id, t.eventhub_offset, t.bin, coalesce(b.country, 'XX') AS issuer_country
+FROM t LEFT JOIN issuer_bins b ON b.bin = t.bin
+"""
+
+CLEAN_CASES_SQL = "WITH " + common.CLEAN_TX_CTE + "SELECT * FROM clean_cases"
+
+VALIDATE_REQUESTS_SQL = """
+SELECT transaction_id, card_id, merchant_id, amount, currency, event_ts, country, channel, device_fingerprint, ip,
+       arrival_ts, errors, len(errors) = 0 AS valid
+FROM (SELECT *, list_filter([
+  CASE WHEN length(transaction_id) BETWEEN 1 AND 64 THEN NULL ELSE 'transaction_id' END,
+  CASE WHEN length(card_id) BETWEEN 1 AND 64 THEN NULL ELSE 'card_id' END,
+  CASE WHEN length(merchant_id) BETWEEN 1 AND 64 THEN NULL ELSE 'merchant_id' END,
+  CASE WHEN amount >= 0 THEN NULL ELSE 'amount' END,
+  CASE WHEN length(currency) = 3 THEN NULL ELSE 'currency' END,
+  CASE WHEN length(country) = 2 THEN NULL ELSE 'country' END,
+  CASE WHEN channel IN ('ECOM','POS','MOTO','ATM') THEN NULL ELSE 'channel' END,
+  CASE WHEN event_ts IS NOT NULL THEN NULL ELSE 'event_ts' END,
+  CASE WHEN length(device_fingerprint) BETWEEN 1 AND 128 THEN NULL ELSE 'device_fingerprint' END,
+  CASE WHEN length(ip) BETWEEN 1 AND 64 THEN NULL ELSE 'ip' END], lambda x: x IS NOT NULL) AS errors
+  FROM payment_requests)
+"""
+
+DAILY_KPIS_SQL = "WITH " + common.CLEAN_TX_CTE + """
+SELECT booking_date, issuer_country, instrument_type, count(*) AS tx_count,
+       CAST(coalesce(sum(amount_eur), 0) AS DECIMAL(28,2)) AS tx_value_eur,
+       count(*) FILTER (WHERE lower(trim(decision)) = 'decline') AS declined_count,
+       count(*) FILTER (WHERE has_case) AS fraud_count,
+       CAST(coalesce(sum(amount_eur) FILTER (WHERE has_case), 0) AS DECIMAL(28,2)) AS fraud_value_eur,
+       CAST(coalesce(sum(case_loss_eur), 0) AS DECIMAL(28,2)) AS loss_eur,
+       count(*) FILTER (WHERE lower(trim(decision)) = 'decline') / count(*) AS decline_rate,
+       CASE WHEN coalesce(sum(amount_eur), 0) > 0
+            THEN CAST(coalesce(sum(amount_eur) FILTER (WHERE has_case), 0) AS DOUBLE)
+                 / CAST(sum(amount_eur) AS DOUBLE) * 10000 ELSE 0.0 END AS fraud_bps
+FROM facts GROUP BY ALL
+"""
+
+EXEMPTION_MIX_SQL = "WITH " + common.CLEAN_TX_CTE + """,
+mix AS (SELECT *, CASE WHEN lower(sca_exemption_code) IS NULL OR lower(sca_exemption_code) = 'none' THEN 'sca_applied'
+                       WHEN lower(sca_exemption_code) = 'trusted_beneficiary' THEN 'trusted'
+                       ELSE lower(sca_exemption_code) END AS exemption FROM facts)
+SELECT booking_date, issuer_country, exemption, count(*) AS tx_count,
+       CAST(coalesce(sum(amount_eur), 0) AS DECIMAL(28,2)) AS tx_value_eur,
+       count(*) FILTER (WHERE has_case) AS fraud_count,
+       CASE WHEN coalesce(sum(amount_eur), 0) > 0 THEN count(*) FILTER (WHERE has_case) / count(*) * 10000
+            ELSE 0.0 END AS fraud_bps
+FROM mix GROUP BY ALL
+"""
+
+REGULATORY_CUBE_SQL = "WITH " + common.CLEAN_TX_CTE + """,
+cf AS (
+  SELECT *, issuer_country AS reporting_country,
+         CAST(year(booking_date) AS VARCHAR) || '-Q' || CAST(quarter(booking_date) AS VARCHAR) AS quarter,
+         instrument_type AS instrument,
+         CASE WHEN lower(sca_exemption_code) IS NULL OR lower(sca_exemption_code) = 'none' THEN 'sca_applied'
+              WHEN lower(sca_exemption_code) = 'trusted_beneficiary' THEN 'trusted'
+              ELSE lower(sca_exemption_code) END AS sca_exemption,
+         CASE WHEN NOT has_case THEN NULL
+              WHEN case_fraud_type = 'social_engineering' THEN 'manipulation_of_payer'
+              WHEN case_fraud_type IN ('account_takeover', 'card_not_present_fraud') THEN 'unauthorised_issuance'
+              WHEN case_fraud_type = 'merchant_collusion' THEN 'unauthorised_modification'
+              WHEN case_fraud_type = 'lost_or_stolen' THEN 'lost_stolen'
+              WHEN case_fraud_type IN ('counterfeit', 'card_not_received') THEN case_fraud_type
+              ELSE 'other' END AS fraud_type,
+         CASE WHEN is_eea THEN 'eea' ELSE 'non_eea' END AS counterparty_geo,
+         CASE WHEN has_case THEN case_loss_bearer END AS loss_bearer, false AS pisp_initiated
+  FROM facts WHERE issuer_country IN ('SE','NO','DK','FI','EE'))
+SELECT reporting_country, quarter, instrument, channel, sca_exemption, fraud_type, counterparty_geo, loss_bearer,
+       pisp_initiated, count(*) AS tx_count, CAST(coalesce(sum(amount_eur), 0) AS DECIMAL(28,2)) AS tx_value_eur,
+       count(*) FILTER (WHERE has_case) AS fraud_count,
+       CAST(coalesce(sum(amount_eur) FILTER (WHERE has_case), 0) AS DECIMAL(28,2)) AS fraud_value_eur,
+       CAST(coalesce(sum(case_loss_eur), 0) AS DECIMAL(28,2)) AS loss_value_eur
+FROM cf GROUP BY ALL
+"""
+
+REVIEW_QUEUE_SQL = "WITH " + common.CLEAN_TX_CTE + """
+SELECT t.tx_id, d.decision_id, t.amount_eur, t.issuer_country, t.merchant_country,
+       list_filter([CASE WHEN t.amount_eur > 500 THEN 'amount' END,
+                    CASE WHEN t.merchant_country <> t.issuer_country THEN 'cross_border' END], lambda x: x IS NOT NULL)
+         AS reasons
+FROM clean_tx t JOIN latest_dec d ON d.tx_id = t.tx_id
+WHERE lower(trim(d.decision)) = 'decline'
+  AND (coalesce(t.amount_eur > 500, false) OR coalesce(t.merchant_country <> t.issuer_country, false))
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.operators import clean, features, scoring
+from fraudlens.plans import common
 from fraudlens.sources.tables import Lake
 
 
@@ -161,3 +162,31 @@ def shared_device_bursts(spark: SparkSession, root: str, min_cards: int = 3) ->
     fa = _first_arrived(Lake(spark, root)).where(
         F.col("card_id").isNotNull() & F.col("device_fingerprint").isNotNull() & F.col("merchant_id").isNotNull())
     return features.shared_device_bursts(fa, min_cards)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ENFORCEMENT_ACTIONS_SQL = """
+WITH a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY alert_id ORDER BY received_at DESC,
+                                                       transaction_id DESC NULLS LAST) AS rn FROM alert_queue)
+           WHERE rn = 1),
+n AS (SELECT alert_id, coalesce(transaction_id, 'unknown') AS transaction_id,
+             translate(upper(trim(raw['decision'])), '- ', '__') AS d FROM a),
+d AS (SELECT alert_id, transaction_id, CASE WHEN d IS NULL OR d = '' THEN 'UNKNOWN' WHEN d = 'SCA' THEN 'STEP_UP'
+                                            ELSE d END AS decision FROM n)
+SELECT alert_id, transaction_id, decision,
+       CASE decision WHEN 'DECLINE' THEN ['block_card', 'open_case', 'notify_customer']
+                     WHEN 'STEP_UP' THEN ['enforce_sca'] WHEN 'MANUAL_REVIEW' THEN ['open_case', 'notify_customer']
+                     ELSE CAST([] AS VARCHAR[]) END AS actions,
+       decision IN ('DECLINE', 'MANUAL_REVIEW') AS opens_case
+FROM d
+"""
+
+TIME_AMOUNT_FEATURES_SQL = "WITH " + common.FIRST_ARRIVAL_CTE + """
+SELECT fa.transaction_id, fa.amount, ln(1 + greatest(fa.amount, 0)) AS amount_log,
+       CAST(hour(fa.event_ts AT TIME ZONE 'UTC') AS INT) AS hour,
+       CAST(isodow(fa.event_ts AT TIME ZONE 'UTC') - 1 AS INT) AS dow,
+       CAST(isodow(fa.event_ts AT TIME ZONE 'UTC') >= 6 AS INT) AS is_weekend,
+       coalesce(CAST(m.mcc AS VARCHAR), '0000') AS mcc
+FROM fa LEFT JOIN merchant_profiles m ON m.merchant_id = fa.merchant_id WHERE fa.event_ts IS NOT NULL
+"""
