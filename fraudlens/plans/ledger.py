@@ -59,15 +59,16 @@ def parse_events(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cleansing
 
-def _default_day(raw: DataFrame):
-    return common.scalar(raw, "ingest_date")
+def _default_day(raw: DataFrame, ts: str):
+    """The latest UTC business date present in the raw rows (a late landing day holds only stragglers)."""
+    return common.scalar(raw.select(F.to_date(ts).alias("day")), "day")
 
 
 def clean_transactions_day(spark: SparkSession, root: str, date: dt.date | str | None = None,
                            lake: str | None = None) -> DataFrame:
-    """Clean transactions of one booking day (default: the latest landing day)."""
+    """Clean transactions of one booking day (default: the latest booking day)."""
     lk = Lake(spark, root)
-    date = date or _default_day(lk.raw_transactions)
+    date = date or _default_day(lk.raw_transactions, "booking_ts")
     out = clean.clean_transactions(lk.raw_transactions, lk.fx_rates, lk.issuer_bins, date)
     if lake:
         sinks.replace_slice(out, f"{lake}/clean_transactions", "booking_date", str(date), CLEAN_TX_PARTITIONS)
@@ -76,9 +77,9 @@ def clean_transactions_day(spark: SparkSession, root: str, date: dt.date | str |
 
 def clean_decisions_day(spark: SparkSession, root: str, date: dt.date | str | None = None,
                         lake: str | None = None) -> DataFrame:
-    """Clean decisions of one decision day (default: the latest landing day)."""
+    """Clean decisions of one decision day (default: the latest decision day)."""
     lk = Lake(spark, root)
-    date = date or _default_day(lk.raw_decisions)
+    date = date or _default_day(lk.raw_decisions, "decision_ts")
     out = clean.clean_decisions(lk.raw_decisions, date)
     if lake:
         sinks.replace_slice(out, f"{lake}/clean_decisions", "decision_date", str(date))
@@ -213,7 +214,7 @@ def refresh_day(spark: SparkSession, root: str, date: dt.date | str | None = Non
     Returns one row per written slice with its row count.
     """
     lk = Lake(spark, root)
-    date = date or _default_day(lk.raw_transactions)
+    date = date or _default_day(lk.raw_transactions, "booking_ts")
     d = F.to_date(F.lit(str(date)))
     tx_day = clean.clean_transactions(lk.raw_transactions, lk.fx_rates, lk.issuer_bins, date)
     dec_day = clean.clean_decisions(lk.raw_decisions, date)
