@@ -3,11 +3,12 @@
 Time-range frames order by event time in microseconds. A frame ``[t - span, t]``
 includes every event at exactly ``t`` (peers) and never a later one.
 
-Hot keys: one merchant may carry a large share of all payments, and a window
-partition must fit in one task. ``velocity_features`` therefore splits each key
-into day buckets; every event is also copied, as context only, into the next
-day's bucket, which covers the 24 h before that bucket starts. A partition then
-holds at most two days of one key, whatever its total volume.
+Hot keys: one merchant (or card, or device) may carry a large share of all
+payments, and a window partition must fit in one task. Trailing frames therefore
+split each key into day buckets (``time_buckets``); an event that lies within one
+span of its bucket's end is also copied, as context only, into the next bucket.
+A partition then holds at most two days of one key, whatever its total volume,
+and a one-hour frame duplicates only the last hour of each day.
 """
 
 from __future__ import annotations
@@ -27,6 +28,23 @@ def _frame_values(w: Window, span_s: int, amount: str) -> tuple[Column, Column]:
     return F.count(F.lit(1)).over(frame), F.round(F.sum(amount).over(frame), 4)
 
 
+def time_buckets(df: DataFrame, us: str, span_us: int, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Add ``_bucket`` (time bucket of ``us``) and ``_own``; rows within ``span_us`` of their
+    bucket's end appear a second time in the next bucket with ``_own`` false.
+
+    A trailing frame of at most ``span_us`` over ``(key, _bucket)`` then sees every
+    row it needs; keep only ``_own`` rows afterwards.
+    """
+    size = bucket_seconds * US
+    if span_us > size:
+        raise ValueError("bucket_seconds must cover the longest span")
+    b = F.floor(F.col(us) / F.lit(size))
+    own = F.struct(b.alias("_bucket"), F.lit(True).alias("_own"))
+    ctx = F.struct((b + 1).alias("_bucket"), F.lit(False).alias("_own"))
+    near_end = F.pmod(F.col(us), F.lit(size)) >= F.lit(size - span_us)
+    return df.select("*", F.inline(F.when(near_end, F.array(own, ctx)).otherwise(F.array(own))))
+
+
 def velocity_features(events: DataFrame, key: str, ts: str = "event_ts", amount: str = "amount",
                       merchant: str = "merchant_id", bucket_seconds: int | None = DAY_SECONDS,
                       with_unique_merchants: bool = True) -> DataFrame:
@@ -39,12 +57,7 @@ def velocity_features(events: DataFrame, key: str, ts: str = "event_ts", amount:
     longest = max(s for _, s in config.VELOCITY_SPANS)
     df = events.withColumn("_us", micros(ts))
     if bucket_seconds is not None:
-        if bucket_seconds < longest:
-            raise ValueError("bucket_seconds must cover the longest span")
-        b = F.floor(F.col("_us") / F.lit(bucket_seconds * US))
-        df = df.select("*", F.inline(F.array(
-            F.struct(b.alias("_bucket"), F.lit(True).alias("_own")),
-            F.struct((b + 1).alias("_bucket"), F.lit(False).alias("_own")))))
+        df = time_buckets(df, "_us", longest * US, bucket_seconds)
         w = Window.partitionBy(key, "_bucket").orderBy("_us")
     else:
         df = df.withColumn("_own", F.lit(True))
@@ -113,12 +126,14 @@ def card_history(events: DataFrame, mode: str = "prior") -> DataFrame:
     w = Window.partitionBy("card_id").orderBy("_us")
     span = DAY_SECONDS * US
     if mode == "prior":
-        frame = w.rangeBetween(-(span - 1), -1)
+        frame = (Window.partitionBy("card_id", "_bucket").orderBy("_us")
+                 .rangeBetween(-(span - 1), -1))
         n = F.count(F.lit(1)).over(frame)
         s = F.coalesce(F.sum("amount").over(frame), F.lit(0.0))
         m = F.size(F.collect_set("merchant_id").over(frame)).cast("long")
-        out = df.select("*", n.alias("card_txn_count_24h"), s.alias("card_amount_sum_24h"),
-                        m.alias("card_distinct_merchants_24h"))
+        out = time_buckets(df, "_us", span).select(
+            "*", n.alias("card_txn_count_24h"), s.alias("card_amount_sum_24h"),
+            m.alias("card_distinct_merchants_24h")).where("_own").drop("_bucket", "_own")
     elif mode == "lagged":
         frame = w.rangeBetween(-(span - 1), 0)
         own = df.select("*", F.count(F.lit(1)).over(frame).alias("_n"), F.sum("amount").over(frame).alias("_s"),
@@ -143,7 +158,8 @@ def card_counters(payments: DataFrame, declined: Column, mode: str = "trailing")
     """
     df = payments.withColumn("_us", micros("event_ts")).withColumn("_declined", declined.cast("long"))
     if mode == "trailing":
-        frame = Window.partitionBy("card_id").orderBy("_us").rangeBetween(-3600 * US, -1)
+        df = time_buckets(df, "_us", 3600 * US)
+        frame = Window.partitionBy("card_id", "_bucket").orderBy("_us").rangeBetween(-3600 * US, -1)
     elif mode == "idle_reset":
         order = Window.partitionBy("card_id").orderBy("_us", "transaction_id")
         gap = F.col("_us") - F.lag("_us").over(order)
@@ -157,6 +173,8 @@ def card_counters(payments: DataFrame, declined: Column, mode: str = "trailing")
                     F.coalesce(F.sum("amount_eur").over(frame), F.lit(0.0)).alias("amount_1h"),
                     F.count(F.lit(1)).over(frame).alias("count_1h"),
                     F.coalesce(F.sum("_declined").over(frame), F.lit(0)).cast("long").alias("declined_1h"))
+    if mode == "trailing":
+        out = out.where("_own").drop("_bucket", "_own")
     return out.drop("_us", "_declined", "_new", "_session")
 
 
@@ -203,9 +221,10 @@ def velocity_anomalies(events: DataFrame, sizes_minutes=(1, 5, 60)) -> DataFrame
 def shared_device_bursts(payments: DataFrame, min_cards: int = 3, span_minutes: int = 90) -> DataFrame:
     """Payments where at least ``min_cards`` distinct cards used the same device at the same
     merchant within the trailing ``span_minutes`` (the payment included)."""
-    df = payments.withColumn("_us", micros("event_ts"))
-    w = (Window.partitionBy("device_fingerprint", "merchant_id").orderBy("_us")
-         .rangeBetween(-span_minutes * 60 * US, 0))
-    out = df.select("transaction_id", "device_fingerprint", "merchant_id", "event_ts",
+    span = span_minutes * 60 * US
+    df = time_buckets(payments.withColumn("_us", micros("event_ts")), "_us", span)
+    w = (Window.partitionBy("device_fingerprint", "merchant_id", "_bucket").orderBy("_us")
+         .rangeBetween(-span, 0))
+    out = df.select("transaction_id", "device_fingerprint", "merchant_id", "event_ts", "_own",
                     F.size(F.collect_set("card_id").over(w)).cast("long").alias("n_cards"))
-    return out.where(F.col("n_cards") >= min_cards)
+    return out.where(F.col("_own") & (F.col("n_cards") >= min_cards)).drop("_own")

@@ -190,3 +190,39 @@ SELECT fa.transaction_id, fa.amount, ln(1 + greatest(fa.amount, 0)) AS amount_lo
        coalesce(CAST(m.mcc AS VARCHAR), '0000') AS mcc
 FROM fa LEFT JOIN merchant_profiles m ON m.merchant_id = fa.merchant_id WHERE fa.event_ts IS NOT NULL
 """
+
+_CARD_EVENTS_CTE = common.FIRST_ARRIVAL_CTE + """,
+ev AS (SELECT transaction_id, card_id, merchant_id, amount, event_ts FROM fa
+       WHERE card_id IS NOT NULL AND amount IS NOT NULL AND event_ts IS NOT NULL)
+"""
+
+VELOCITY_FEATURES_SQL = "WITH " + _CARD_EVENTS_CTE + """
+SELECT transaction_id, card_id AS entity_id, event_ts,
+       count(*) OVER w1m AS count_1m, round(sum(amount) OVER w1m, 4) AS amount_1m,
+       count(*) OVER w5m AS count_5m, round(sum(amount) OVER w5m, 4) AS amount_5m,
+       count(*) OVER w1h AS count_1h, round(sum(amount) OVER w1h, 4) AS amount_1h,
+       count(*) OVER w24h AS count_24h, round(sum(amount) OVER w24h, 4) AS amount_24h,
+       count(DISTINCT merchant_id) OVER w1h AS unique_merchants_1h
+FROM ev
+WINDOW w1m AS (PARTITION BY card_id ORDER BY event_ts RANGE BETWEEN INTERVAL 1 MINUTE PRECEDING AND CURRENT ROW),
+       w5m AS (PARTITION BY card_id ORDER BY event_ts RANGE BETWEEN INTERVAL 5 MINUTE PRECEDING AND CURRENT ROW),
+       w1h AS (PARTITION BY card_id ORDER BY event_ts RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW),
+       w24h AS (PARTITION BY card_id ORDER BY event_ts RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW)
+"""
+
+CARD_HISTORY_SQL = "WITH " + _CARD_EVENTS_CTE + """
+SELECT transaction_id, card_id, event_ts, count(*) OVER w AS card_txn_count_24h,
+       coalesce(sum(amount) OVER w, 0.0) AS card_amount_sum_24h,
+       count(DISTINCT merchant_id) OVER w AS card_distinct_merchants_24h
+FROM ev
+WINDOW w AS (PARTITION BY card_id ORDER BY event_ts
+             RANGE BETWEEN INTERVAL '86399999999 microseconds' PRECEDING AND INTERVAL '1 microsecond' PRECEDING)
+"""
+
+SHARED_DEVICE_BURSTS_SQL = "WITH " + common.FIRST_ARRIVAL_CTE + """,
+p AS (SELECT transaction_id, device_fingerprint, merchant_id, event_ts,
+             count(DISTINCT card_id) OVER (PARTITION BY device_fingerprint, merchant_id ORDER BY event_ts
+                                           RANGE BETWEEN INTERVAL 90 MINUTE PRECEDING AND CURRENT ROW) AS n_cards
+      FROM fa WHERE card_id IS NOT NULL AND device_fingerprint IS NOT NULL AND merchant_id IS NOT NULL)
+SELECT * FROM p WHERE n_cards >= 3
+"""
