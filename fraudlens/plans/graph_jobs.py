@@ -99,7 +99,7 @@ def merge_graph_features(spark: SparkSession, root: str, lake: str | None = None
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-ENTITY_EDGES_SQL = "WITH " + common.FIRST_ARRIVAL_CTE + """
+_EDGE_SELECT = """
 SELECT 'card:' || card_id AS src, 'paid_at' AS rel, 'merchant' AS dst_type, 'merchant:' || merchant_id AS dst,
        transaction_id, amount, event_ts FROM fa WHERE card_id IS NOT NULL AND merchant_id IS NOT NULL
 UNION ALL
@@ -110,6 +110,20 @@ SELECT DISTINCT 'card:' || card_id, 'used_ip', 'ip', 'ip:' || ip, NULL, NULL, NU
 FROM fa WHERE card_id IS NOT NULL AND ip IS NOT NULL
 """
 
+ENTITY_EDGES_SQL = "WITH " + common.FIRST_ARRIVAL_CTE + _EDGE_SELECT
+
+TWO_HOP_SQL = "WITH " + common.FIRST_ARRIVAL_CTE + ", edges AS (" + _EDGE_SELECT + """),
+links AS (SELECT src AS a, dst AS b FROM edges UNION SELECT dst, src FROM edges),
+al AS (SELECT alert_id, coalesce('card:' || card_id, 'device:' || device_id, 'merchant:' || merchant_id) AS anchor
+       FROM (SELECT *, row_number() OVER (PARTITION BY alert_id ORDER BY received_at DESC,
+                                          transaction_id DESC NULLS LAST) AS rn FROM alert_queue) WHERE rn = 1),
+paths AS (SELECT al.alert_id, al.anchor, l1.b AS mid, l2.b AS "end"
+          FROM al JOIN links l1 ON l1.a = al.anchor JOIN links l2 ON l2.a = l1.b WHERE l2.b <> al.anchor)
+SELECT alert_id, anchor, CAST(row_number() OVER (PARTITION BY alert_id ORDER BY mid, "end") AS INT) AS path_rank,
+       mid, "end"
+FROM paths QUALIFY path_rank <= 50
+"""
+
 CARD_LABELS_SQL = "WITH " + common.FIRST_ARRIVAL_CTE + """
 SELECT card_id, bool_or(coalesce(ring_id <> '', false)) AS in_ring, count(*) AS n, CAST(sum(is_fraud) AS BIGINT) AS frauds
 FROM fa JOIN txn_labels USING (transaction_id) WHERE card_id IS NOT NULL GROUP BY card_id

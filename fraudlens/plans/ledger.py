@@ -359,3 +359,41 @@ FROM clean_tx t JOIN latest_dec d ON d.tx_id = t.tx_id
 WHERE lower(trim(d.decision)) = 'decline'
   AND (coalesce(t.amount_eur > 500, false) OR coalesce(t.merchant_country <> t.issuer_country, false))
 """
+
+CLEAN_TRANSACTIONS_DAY_SQL = """
+WITH fx AS (SELECT DISTINCT fx_date, currency_code, rate_to_eur FROM fx_rates),
+day AS (SELECT max(CAST(booking_ts AT TIME ZONE 'UTC' AS DATE)) AS d FROM raw_transactions),
+raw_tx AS (SELECT *, CAST(booking_ts AT TIME ZONE 'UTC' AS DATE) AS booking_date FROM raw_transactions
+           WHERE tx_id IS NOT NULL AND ingest_date >= (SELECT d FROM day) - INTERVAL 2 DAY),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY {tx_order}) AS rn FROM raw_tx),
+kept AS (SELECT * FROM ranked WHERE rn = 1 AND booking_date = (SELECT d FROM day))
+SELECT t.tx_id,
+       CASE WHEN t.pan_token IS NULL OR starts_with(t.pan_token, 'pt_') THEN t.pan_token
+            ELSE 'pt_' || substr(sha256(t.pan_token), 1, length(t.pan_token)) END AS pan_token,
+       t.amount, t.currency,
+       CAST(CASE WHEN t.currency = 'EUR' THEN t.amount
+                 ELSE round(t.amount * coalesce(f.rate_to_eur, 1), 2) END AS DECIMAL(18,2)) AS amount_eur,
+       NOT coalesce(t.currency = 'EUR', false) AND f.rate_to_eur IS NULL AS fx_missing,
+       t.merchant_id, t.merchant_country, t.is_card_present, t.instrument_type, t.booking_ts, t.booking_date,
+       coalesce(b.country, 'XX') AS issuer_country,
+       coalesce(t.merchant_country IN ('AT','BE','BG','HR','CY','CZ','DK','EE','FI','FR','DE','GR','HU','IE','IT',
+                'LV','LT','LU','MT','NL','PL','PT','RO','SK','SI','ES','SE','IS','LI','NO'), false) AS is_eea,
+       CASE WHEN t.is_card_present THEN 'non_remote' ELSE 'remote' END AS channel
+FROM kept t
+LEFT JOIN fx f ON f.fx_date = t.booking_date AND f.currency_code = t.currency
+LEFT JOIN issuer_bins b ON b.bin = CASE WHEN t.pan_token IS NULL THEN NULL
+                                        WHEN starts_with(t.pan_token, 'pt_') THEN substr(t.pan_token, 4, 6)
+                                        ELSE substr(t.pan_token, 1, 6) END
+""".format(tx_order=", ".join(f"{c} DESC NULLS LAST" for c in clean.TX_VERSION_ORDER))
+
+CLEAN_DECISIONS_DAY_SQL = """
+WITH day AS (SELECT max(CAST(decision_ts AT TIME ZONE 'UTC' AS DATE)) AS d FROM raw_decisions),
+raw_dec AS (SELECT *, CAST(decision_ts AT TIME ZONE 'UTC' AS DATE) AS decision_date FROM raw_decisions
+            WHERE decision_id IS NOT NULL AND ingest_date >= (SELECT d FROM day) - INTERVAL 2 DAY),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY decision_id ORDER BY {dec_order}) AS rn FROM raw_dec)
+SELECT decision_id, tx_id, score, decision, coalesce(sca_outcome, 'unknown') AS sca_outcome,
+       CASE WHEN sca_outcome = 'applied' THEN 'sca_applied' ELSE coalesce(sca_exemption_code, 'unknown') END
+         AS sca_exemption_code,
+       model_version, latency_ms, decision_ts, decision_date
+FROM ranked WHERE rn = 1 AND decision_date = (SELECT d FROM day)
+""".format(dec_order=", ".join(f"{c} DESC NULLS LAST" for c in clean.DECISION_VERSION_ORDER))
