@@ -196,3 +196,15 @@ SELECT c.issue_country AS card_country, count(*) AS n, CAST(sum(l.is_fraud) AS B
 FROM fa JOIN txn_labels l USING (transaction_id) LEFT JOIN card_profiles c ON c.card_id = fa.card_id
 GROUP BY 1
 """
+
+AMOUNT_HISTOGRAM_SQL = "WITH " + common.FIRST_ARRIVAL_CTE + """,
+v AS (SELECT least(amount, 1500.0) AS v FROM fa WHERE amount IS NOT NULL),
+p AS (SELECT min(v) AS lo, max(v) AS hi, CASE WHEN max(v) > min(v) THEN (max(v) - min(v)) / 80 ELSE 0.0 END AS w FROM v),
+c AS (SELECT CASE WHEN p.w > 0 THEN CAST(least(floor((v.v - p.lo) / p.w) + 1, 80) AS INT) ELSE 1 END AS bin,
+             count(*) AS n
+      FROM v CROSS JOIN p GROUP BY 1),
+e AS (SELECT CAST(r.i AS INT) AS bin, p.lo + (r.i - 1) * p.w AS lower,
+             CASE WHEN r.i = 80 THEN p.hi ELSE p.lo + r.i * p.w END AS upper
+      FROM range(1, 81) r(i) CROSS JOIN p WHERE p.lo IS NOT NULL)
+SELECT e.bin, e.lower, e.upper, coalesce(c.n, 0) AS n FROM e LEFT JOIN c ON c.bin = e.bin
+"""

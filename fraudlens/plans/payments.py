@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.operators import clean, features, scoring
 from fraudlens.plans import common
+from fraudlens.plans import ledger as ledger_sql
 from fraudlens.sources.tables import Lake
 
 
@@ -226,3 +227,24 @@ p AS (SELECT transaction_id, device_fingerprint, merchant_id, event_ts,
       FROM fa WHERE card_id IS NOT NULL AND device_fingerprint IS NOT NULL AND merchant_id IS NOT NULL)
 SELECT * FROM p WHERE n_cards >= 3
 """
+
+CARD_COUNTERS_SQL = """
+WITH vr AS (""" + ledger_sql.VALIDATE_REQUESTS_SQL + """),
+sp AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {order}) AS rn
+                      FROM vr WHERE valid AND transaction_id IS NOT NULL) WHERE rn = 1),
+pay AS (SELECT sp.transaction_id, sp.card_id, sp.event_ts,
+               sp.amount * CASE WHEN upper(sp.currency) = 'EUR' THEN 1.0
+                                ELSE coalesce(CAST(f.rate_to_eur AS DOUBLE), 1.0) END AS amount_eur
+        FROM sp LEFT JOIN fx_rates f ON f.fx_date = CAST(sp.event_ts AT TIME ZONE 'UTC' AS DATE)
+                                    AND f.currency_code = upper(sp.currency)),
+dec AS (SELECT tx_id, coalesce(lower(trim(decision)) = 'decline', false) AS declined FROM (
+          SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY decision_ts DESC NULLS LAST,
+                                       decision_id DESC NULLS LAST) AS rn
+          FROM raw_decisions WHERE tx_id IS NOT NULL) WHERE rn = 1),
+j AS (SELECT pay.*, coalesce(dec.declined, false) AS declined FROM pay LEFT JOIN dec ON dec.tx_id = pay.transaction_id)
+SELECT transaction_id, card_id, event_ts, coalesce(sum(amount_eur) OVER w, 0.0) AS amount_1h, count(*) OVER w AS count_1h,
+       CAST(coalesce(sum(CAST(declined AS BIGINT)) OVER w, 0) AS BIGINT) AS declined_1h
+FROM j
+WINDOW w AS (PARTITION BY card_id ORDER BY event_ts
+             RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL '1 microsecond' PRECEDING)
+""".replace("{order}", ", ".join(f"{c} ASC NULLS LAST" for c in clean.ARRIVAL_ORDER))
