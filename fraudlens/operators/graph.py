@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fraudlens import config
 from fraudlens.functions.columns import sha_int
+from fraudlens.operators import linalg
 from fraudlens.operators.clean import latest_per_key
 from fraudlens.operators.ranking import ordinal
 from fraudlens.session import cut_lineage
@@ -144,13 +145,22 @@ def adjacency(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("row_id"), F.col("dst").alias("col_id")).distinct()
 
 
-def spectral_embedding(edges: DataFrame, k_max: int = EMB) -> DataFrame:
+# Widest card x entity matrix whose right singular basis (about 2k doubles per
+# column) is decomposed on the driver by ``computeSVD``; about 50 MB at k = 16.
+DRIVER_SVD_MAX_COLUMNS = 200_000
+
+
+def spectral_embedding(edges: DataFrame, k_max: int = EMB,
+                       driver_max_columns: int = DRIVER_SVD_MAX_COLUMNS) -> DataFrame:
     """Card embedding U x S of the rank-k truncated SVD of the binary card x entity matrix.
 
     k = min(k_max, min(rows, columns) - 1), zero-padded to ``k_max``. Rows and columns
-    are numbered with distributed ordinals; each card's sparse row is built by a
-    ``groupBy``, and the decomposition is Spark's distributed ``computeSVD``. Each
-    singular vector's sign is made deterministic (largest-magnitude entry positive).
+    are numbered with distributed ordinals. Up to ``driver_max_columns`` entity
+    columns, each card's sparse row is built by a ``groupBy`` and decomposed by
+    Spark's ``computeSVD``, whose Lanczos basis lives on the driver. Wider matrices
+    use the join-based subspace iteration of ``linalg.truncated_svd``, which keeps
+    only k x k work on the driver. Each singular vector's sign is made deterministic
+    (largest-magnitude entry of its right vector positive).
     """
     from pyspark.mllib.linalg import Vectors
     from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
@@ -166,6 +176,13 @@ def spectral_embedding(edges: DataFrame, k_max: int = EMB) -> DataFrame:
         zeros = F.array(*[F.lit(0.0) for _ in range(k_max)])
         return rows.select(card_id.alias("card_id"), zeros.alias("embedding"),
                            F.array().cast("array<double>").alias("singular_values"))
+    if n_cols > driver_max_columns:
+        positions = cut_lineage(adj.join(rows, "row_id").join(cols, "col_id").select("r", "c"))
+        s, scaled = linalg.truncated_svd(positions, k)
+        pad = F.concat(F.col("v"), F.array_repeat(F.lit(0.0), k_max - len(s)))
+        return rows.join(scaled.withColumnRenamed("id", "r"), "r", "left").select(
+            card_id.alias("card_id"), F.coalesce(pad, F.array_repeat(F.lit(0.0), k_max)).alias("embedding"),
+            F.array(*[F.lit(x) for x in s]).cast("array<double>").alias("singular_values"))
     entries = (adj.join(rows, "row_id").join(cols, "col_id")
                .groupBy("r").agg(F.sort_array(F.collect_list("c")).alias("cs")))
     width = n_cols
