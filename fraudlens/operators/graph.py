@@ -95,9 +95,10 @@ def two_hop(edges: DataFrame, anchors: DataFrame, limit: int = 50) -> DataFrame:
     path, so only the first ``limit`` such mids per anchor are needed; and a mid
     never needs more than ``limit + 1`` ends (one may be the anchor). Hub merchants
     therefore never multiply the join, and the per-key top-k runs as a group limit
-    before the shuffle.
+    before the shuffle. The links feed three branches, so they are written once to
+    the checkpoint folder instead of being derived from the payments three times.
     """
-    links = undirected_links(edges)
+    links = cut_lineage(undirected_links(edges))
     degree = links.groupBy("a").agg(F.count(F.lit(1)).alias("_deg"))
     first = (anchors.join(links, anchors["anchor"] == links["a"])
              .select("alert_id", "anchor", F.col("b").alias("mid"))
