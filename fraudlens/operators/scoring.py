@@ -21,6 +21,7 @@ from fraudlens import config
 from fraudlens.functions.columns import is_decline
 from fraudlens.operators import features
 from fraudlens.operators.clean import latest_per_key
+from fraudlens.operators.ranking import ordinal
 
 CARD_FIELDS = ("risk_tier", "chargebacks_30d", "is_blocked", "customer_segment", "issue_country")
 MERCHANT_FIELDS = ("mcc", "risk_score", "fraud_rate_30d", "high_risk")
@@ -254,11 +255,24 @@ def low_value_counters(scored: DataFrame) -> DataFrame:
 
 
 def recurring_payments(scored: DataFrame) -> DataFrame:
-    """Repeats of the same card, merchant, amount and currency whose first payment had SCA."""
-    series = Window.partitionBy("card_id", "merchant_id", "amount", "currency").orderBy("event_ts", "transaction_id")
-    first = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    df = scored.select("transaction_id", "card_id", "merchant_id", "amount", "currency",
-                       F.first("transaction_id").over(first).alias("first_transaction_id"),
-                       F.first("decision").over(first).alias("_first_decision"),
-                       F.row_number().over(series).alias("seq"))
-    return df.where((F.col("seq") >= 2) & (F.col("_first_decision") == "SCA")).drop("_first_decision")
+    """Repeats of the same card, merchant, amount and currency whose first payment had SCA.
+
+    A series' first payment (earliest ``(event_ts, transaction_id)``) comes from a
+    grouped ``min_by``, combined map-side. Positions within a series come from global
+    range-partitioned positions, so one very long series spreads over many tasks
+    instead of being sorted in one window partition.
+    """
+    key = ["card_id", "merchant_id", "amount", "currency"]
+    order = F.struct("event_ts", "transaction_id")
+    firsts = (scored.groupBy(*key)
+              .agg(F.min_by(F.struct("transaction_id", "decision"), order).alias("_first"),
+                   F.count(F.lit(1)).alias("_n"))
+              .where((F.col("_n") >= 2) & (F.col("_first.decision") == "SCA"))
+              .select(*key, F.col("_first.transaction_id").alias("first_transaction_id")))
+    members = scored.select("transaction_id", *key, "event_ts").join(firsts, key, "inner")
+    placed = ordinal(members, [F.col(c) for c in key] + [F.col("event_ts"), F.col("transaction_id")], "_pos")
+    starts = placed.groupBy(*key).agg(F.min("_pos").alias("_start"))
+    seq = (F.col("_pos") - F.col("_start") + 1).cast("int")
+    return (placed.join(starts, key, "inner")
+            .select("transaction_id", *key, "first_transaction_id", seq.alias("seq"))
+            .where(F.col("seq") >= 2))
