@@ -21,7 +21,7 @@ from fraudlens import config
 from fraudlens.functions.columns import is_decline
 from fraudlens.operators import features
 from fraudlens.operators.clean import latest_per_key
-from fraudlens.operators.ranking import ordinal
+from fraudlens.operators.ranking import ordinal, running_totals
 
 CARD_FIELDS = ("risk_tier", "chargebacks_30d", "is_blocked", "customer_segment", "issue_country")
 MERCHANT_FIELDS = ("mcc", "risk_score", "fraud_rate_30d", "high_risk")
@@ -239,15 +239,32 @@ def low_value_counters(scored: DataFrame) -> DataFrame:
     Rows are grouped per card by the number of SCA payments strictly before them: a
     group runs from just after one SCA payment up to and including the next, so each
     payment's earlier low-value payments are exactly the earlier rows of its group.
+
+    The history before a payment is unbounded, so no time bucket can hold it. Instead
+    every payment gets its global position in (card, time, id) order and global
+    running sums of SCA flags and amounts, both from range partitions. A payment's
+    group and its prior spend and count are differences against the group's first
+    row, found by grouped minimums. A card with a third of all payments therefore
+    spreads over many tasks. Amounts are summed as exact decimals, so the differences
+    lose nothing.
     """
-    order = Window.partitionBy("card_id").orderBy("event_ts", "transaction_id")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    df = scored.withColumn("_seg", F.coalesce(F.count_if(F.col("decision") == "SCA").over(before), F.lit(0)))
-    prior = (Window.partitionBy("card_id", "_seg").orderBy("event_ts", "transaction_id")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    df = df.select("transaction_id", "card_id", "event_ts", "amount_eur",
-                   F.coalesce(F.sum("amount_eur").over(prior), F.lit(0.0)).alias("prior_spend_eur"),
-                   F.count(F.lit(1)).over(prior).alias("prior_count"))
+    order = [F.col("card_id"), F.col("event_ts"), F.col("transaction_id")]
+    base = scored.select("transaction_id", "card_id", "event_ts", "amount_eur",
+                         (F.col("decision") == "SCA").cast("long").alias("_sca"),
+                         F.col("amount_eur").cast("decimal(38,18)").alias("_amt"))
+    placed = ordinal(base.withColumn("_sca", F.coalesce("_sca", F.lit(0))), order, "_pos")
+    run = running_totals(placed.withColumn("_amt0", F.coalesce("_amt", F.lit(0).cast("decimal(38,18)"))),
+                         "_pos", ["_sca", "_amt0"])
+    run = run.select("*", (F.col("cum__sca") - F.col("_sca")).alias("_sca_before"),
+                     (F.col("cum__amt0") - F.col("_amt0")).alias("_amt_before"))
+    card_base = run.groupBy("card_id").agg(F.min("_sca_before").alias("_card_base"))
+    run = run.join(card_base, "card_id").withColumn("_seg", F.col("_sca_before") - F.col("_card_base"))
+    seg_start = run.groupBy("card_id", "_seg").agg(F.min("_pos").alias("_start_pos"),
+                                                    F.min_by("_amt_before", "_pos").alias("_start_amt"))
+    df = run.join(seg_start, ["card_id", "_seg"]).select(
+        "transaction_id", "card_id", "event_ts", "amount_eur",
+        (F.col("_amt_before") - F.col("_start_amt")).cast("double").alias("prior_spend_eur"),
+        (F.col("_pos") - F.col("_start_pos")).alias("prior_count"))
     ok = ((F.col("amount_eur") <= config.LOW_VALUE_MAX_AMOUNT)
           & (F.col("prior_spend_eur") + F.col("amount_eur") <= config.LOW_VALUE_MAX_CUMULATIVE)
           & (F.col("prior_count") < config.LOW_VALUE_MAX_COUNT))

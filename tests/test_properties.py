@@ -9,9 +9,10 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fraudlens.operators import features
+from fraudlens.operators import features, scoring
 from fraudlens.plans import graph_jobs, learning, ledger, payments
 from fraudlens.sources.tables import Lake
 from fraudlens.streaming import jobs as streaming
@@ -142,3 +143,25 @@ def test_clean_day_slice_rerun_changes_nothing(spark, small, scratch):
     second = spark_rows(spark.read.parquet(f"{lake}/clean_transactions"))
     assert first == second
     assert len(first[1]) == day.count()
+
+
+def test_low_value_counters_match_a_per_card_window(spark, mid):
+    scored = payments.scored_payments(Lake(spark, mid))
+    got = scoring.low_value_counters(scored)
+    order = Window.partitionBy("card_id").orderBy("event_ts", "transaction_id")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    seg = scored.withColumn("_seg", F.coalesce(F.count_if(F.col("decision") == "SCA").over(before), F.lit(0)))
+    prior = Window.partitionBy("card_id", "_seg").orderBy("event_ts", "transaction_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    want = seg.select("transaction_id", F.coalesce(F.sum("amount_eur").over(prior), F.lit(0.0)).alias("prior_spend_eur"),
+                      F.count(F.lit(1)).over(prior).alias("prior_count"))
+    both = got.select("transaction_id", "prior_spend_eur", "prior_count").join(
+        want.select("transaction_id", F.col("prior_spend_eur").alias("w_spend"), F.col("prior_count").alias("w_count")),
+        "transaction_id", "full_outer")
+    # Sums of doubles in another order may differ in the last bits, never by a cent.
+    off = both.where(F.col("prior_count").isNull() | F.col("w_count").isNull()
+                     | (F.col("prior_count") != F.col("w_count"))
+                     | (F.abs(F.col("prior_spend_eur") - F.col("w_spend")) > 1e-6))
+    assert off.count() == 0
+    assert got.count() == scored.count()
+    assert got.where(F.col("prior_count") > 0).count() > 0
