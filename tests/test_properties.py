@@ -165,3 +165,30 @@ def test_low_value_counters_match_a_per_card_window(spark, mid):
     assert off.count() == 0
     assert got.count() == scored.count()
     assert got.where(F.col("prior_count") > 0).count() > 0
+
+
+def test_latency_percentiles_are_within_the_rank_tolerance(spark, mid):
+    from fraudlens.plans import common
+
+    got = ledger.latency_percentiles(spark, mid).toPandas()
+    dec = duck(mid).execute("WITH " + common.CLEAN_TX_CTE + """
+        SELECT decision_date, model_version, latency_ms FROM clean_dec""").df()
+    assert len(got) == len(dec.groupby(["decision_date", "model_version"], dropna=False))
+    checked = 0
+    for (day, model), grp in dec.groupby(["decision_date", "model_version"], dropna=False):
+        row = got[(pd.to_datetime(got["decision_date"]) == pd.to_datetime(day))
+                  & ((got["model_version"] == model) | (got["model_version"].isna() & pd.isna(model)))]
+        assert len(row) == 1 and int(row["n_decisions"].iloc[0]) == len(grp)
+        values = np.sort(grp["latency_ms"].dropna().to_numpy())
+        n = len(values)
+        for q, col in ((0.5, "p50_ms"), (0.95, "p95_ms"), (0.99, "p99_ms")):
+            v = row[col].iloc[0]
+            if n == 0:
+                assert pd.isna(v)
+                continue
+            ranks = np.nonzero(values == v)[0] + 1
+            assert len(ranks) > 0
+            target = int(np.ceil(q * n))
+            assert ranks.min() - (0.01 * n + 1) <= target <= ranks.max() + (0.01 * n + 1)
+            checked += 1
+    assert checked > 0
