@@ -298,7 +298,7 @@ FROM (SELECT *, list_filter([
   FROM payment_requests)
 """
 
-DAILY_KPIS_SQL = "WITH " + common.CLEAN_TX_CTE + """
+_DAILY_KPIS_SELECT = """
 SELECT booking_date, issuer_country, instrument_type, count(*) AS tx_count,
        CAST(coalesce(sum(amount_eur), 0) AS DECIMAL(28,2)) AS tx_value_eur,
        count(*) FILTER (WHERE lower(trim(decision)) = 'decline') AS declined_count,
@@ -312,10 +312,15 @@ SELECT booking_date, issuer_country, instrument_type, count(*) AS tx_count,
 FROM facts GROUP BY ALL
 """
 
-EXEMPTION_MIX_SQL = "WITH " + common.CLEAN_TX_CTE + """,
+DAILY_KPIS_SQL = "WITH " + common.CLEAN_TX_CTE + _DAILY_KPIS_SELECT
+
+_MIX_CTE = """,
 mix AS (SELECT *, CASE WHEN lower(sca_exemption_code) IS NULL OR lower(sca_exemption_code) = 'none' THEN 'sca_applied'
                        WHEN lower(sca_exemption_code) = 'trusted_beneficiary' THEN 'trusted'
                        ELSE lower(sca_exemption_code) END AS exemption FROM facts)
+"""
+
+_EXEMPTION_MIX_SELECT = """
 SELECT booking_date, issuer_country, exemption, count(*) AS tx_count,
        CAST(coalesce(sum(amount_eur), 0) AS DECIMAL(28,2)) AS tx_value_eur,
        count(*) FILTER (WHERE has_case) AS fraud_count,
@@ -324,6 +329,8 @@ SELECT booking_date, issuer_country, exemption, count(*) AS tx_count,
 FROM mix GROUP BY ALL
 """
 
+EXEMPTION_MIX_SQL = "WITH " + common.CLEAN_TX_CTE + _MIX_CTE + _EXEMPTION_MIX_SELECT
+
 REGULATORY_CUBE_SQL = "WITH " + common.CLEAN_TX_CTE + """,
 cf AS (
   SELECT *, issuer_country AS reporting_country,
@@ -397,3 +404,46 @@ SELECT decision_id, tx_id, score, decision, coalesce(sca_outcome, 'unknown') AS
        model_version, latency_ms, decision_ts, decision_date
 FROM ranked WHERE rn = 1 AND decision_date = (SELECT d FROM day)
 """.format(dec_order=", ".join(f"{c} DESC NULLS LAST" for c in clean.DECISION_VERSION_ORDER))
+
+_KPIS_CTE = "WITH " + common.CLEAN_TX_CTE + ", dk AS (" + _DAILY_KPIS_SELECT + ")"
+
+KPI_MEASURES_SQL = _KPIS_CTE + """
+SELECT CAST(NULL AS DATE) AS booking_date, issuer_country, CAST(NULL AS VARCHAR) AS instrument_type,
+       CAST(sum(tx_count) AS BIGINT) AS tx_count, CAST(sum(tx_value_eur) AS DECIMAL(28,2)) AS tx_value_eur,
+       CAST(sum(declined_count) AS BIGINT) AS declined_count,
+       CAST(sum(fraud_value_eur) AS DECIMAL(28,2)) AS fraud_value_eur, CAST(sum(loss_eur) AS DECIMAL(28,2)) AS loss_eur,
+       CASE WHEN sum(tx_count) = 0 THEN NULL ELSE sum(declined_count) / sum(tx_count) END AS decline_rate,
+       CASE WHEN sum(tx_value_eur) = 0 THEN NULL
+            ELSE CAST(sum(fraud_value_eur) AS DOUBLE) / CAST(sum(tx_value_eur) AS DOUBLE) * 10000 END AS fraud_bps
+FROM dk GROUP BY issuer_country
+"""
+
+EXEMPTION_COVERAGE_SQL = "WITH " + common.CLEAN_TX_CTE + _MIX_CTE + ", em AS (" + _EXEMPTION_MIX_SELECT + """),
+per AS (SELECT issuer_country, exemption, CAST(sum(tx_count) AS BIGINT) AS tx_count FROM em GROUP BY ALL)
+SELECT issuer_country, exemption, tx_count,
+       CASE WHEN sum(tx_count) OVER (PARTITION BY issuer_country) = 0 THEN NULL
+            ELSE sum(CASE WHEN exemption <> 'sca_applied' THEN tx_count ELSE 0 END) OVER (PARTITION BY issuer_country)
+                 / sum(tx_count) OVER (PARTITION BY issuer_country) END AS exempt_share
+FROM per
+"""
+
+LOSS_REDUCTION_SQL = _KPIS_CTE + """,
+d AS (SELECT booking_date, sum(loss_eur) AS loss FROM dk GROUP BY 1),
+b AS (SELECT min(booking_date) AS f, max(booking_date) AS l FROM d)
+SELECT b.f AS first_date, b.l AS last_date, CAST(df.loss AS DECIMAL(28,2)) AS first_loss_eur,
+       CAST(dl.loss AS DECIMAL(28,2)) AS last_loss_eur,
+       CASE WHEN df.loss = 0 THEN NULL ELSE CAST(df.loss - dl.loss AS DOUBLE) / CAST(df.loss AS DOUBLE) END AS reduction
+FROM b LEFT JOIN d df ON df.booking_date = b.f LEFT JOIN d dl ON dl.booking_date = b.l
+"""
+
+RECONCILE_COUNTS_SQL = _KPIS_CTE + """,
+ev AS (SELECT tx_id, CAST(booking_ts AT TIME ZONE 'UTC' AS DATE) AS day FROM (
+         SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY ingest_date ASC, booking_ts ASC NULLS LAST) AS rn
+         FROM raw_transactions WHERE tx_id IS NOT NULL) WHERE rn = 1),
+e AS (SELECT day, count(*) AS events FROM ev WHERE day IS NOT NULL GROUP BY 1),
+m AS (SELECT booking_date AS day, sum(tx_count) AS mart FROM dk GROUP BY 1)
+SELECT coalesce(e.day, m.day) AS day, CAST(coalesce(events, 0) AS BIGINT) AS events,
+       CAST(coalesce(mart, 0) AS BIGINT) AS mart, CAST(coalesce(mart, 0) - coalesce(events, 0) AS BIGINT) AS diff,
+       abs(coalesce(mart, 0) - coalesce(events, 0)) <= 0.00001 * coalesce(events, 0) AS matches
+FROM e FULL OUTER JOIN m ON e.day = m.day
+"""
