@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens import config
 from fraudlens.operators import clean, features, scoring
 from fraudlens.plans import common
 from fraudlens.plans import ledger as ledger_sql
@@ -228,23 +229,105 @@ p AS (SELECT transaction_id, device_fingerprint, merchant_id, event_ts,
 SELECT * FROM p WHERE n_cards >= 3
 """
 
-CARD_COUNTERS_SQL = """
-WITH vr AS (""" + ledger_sql.VALIDATE_REQUESTS_SQL + """),
-sp AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {order}) AS rn
-                      FROM vr WHERE valid AND transaction_id IS NOT NULL) WHERE rn = 1),
-pay AS (SELECT sp.transaction_id, sp.card_id, sp.event_ts,
-               sp.amount * CASE WHEN upper(sp.currency) = 'EUR' THEN 1.0
-                                ELSE coalesce(CAST(f.rate_to_eur AS DOUBLE), 1.0) END AS amount_eur
+def _d(x: float) -> str:
+    """A DuckDB double literal (a bare decimal literal would be typed DECIMAL)."""
+    return f"CAST({x!r} AS DOUBLE)"
+
+
+_SCORING_CTE = """
+vr AS (""" + ledger_sql.VALIDATE_REQUESTS_SQL + """),
+sp AS (SELECT * EXCLUDE (rn, errors, valid) FROM (
+         SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {order}) AS rn
+         FROM vr WHERE valid AND transaction_id IS NOT NULL) WHERE rn = 1),
+pay AS (SELECT sp.*, sp.amount * CASE WHEN upper(sp.currency) = 'EUR' THEN 1.0
+                                      ELSE coalesce(CAST(f.rate_to_eur AS DOUBLE), 1.0) END AS amount_eur
         FROM sp LEFT JOIN fx_rates f ON f.fx_date = CAST(sp.event_ts AT TIME ZONE 'UTC' AS DATE)
                                     AND f.currency_code = upper(sp.currency)),
 dec AS (SELECT tx_id, coalesce(lower(trim(decision)) = 'decline', false) AS declined FROM (
           SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY decision_ts DESC NULLS LAST,
                                        decision_id DESC NULLS LAST) AS rn
           FROM raw_decisions WHERE tx_id IS NOT NULL) WHERE rn = 1),
-j AS (SELECT pay.*, coalesce(dec.declined, false) AS declined FROM pay LEFT JOIN dec ON dec.tx_id = pay.transaction_id)
-SELECT transaction_id, card_id, event_ts, coalesce(sum(amount_eur) OVER w, 0.0) AS amount_1h, count(*) OVER w AS count_1h,
-       CAST(coalesce(sum(CAST(declined AS BIGINT)) OVER w, 0) AS BIGINT) AS declined_1h
-FROM j
-WINDOW w AS (PARTITION BY card_id ORDER BY event_ts
-             RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL '1 microsecond' PRECEDING)
-""".replace("{order}", ", ".join(f"{c} ASC NULLS LAST" for c in clean.ARRIVAL_ORDER))
+j AS (SELECT pay.*, coalesce(dec.declined, false) AS declined FROM pay LEFT JOIN dec ON dec.tx_id = pay.transaction_id),
+cnt AS (SELECT transaction_id, card_id, event_ts, coalesce(sum(amount_eur) OVER w, 0.0) AS amount_1h,
+               count(*) OVER w AS count_1h, CAST(coalesce(sum(CAST(declined AS BIGINT)) OVER w, 0) AS BIGINT) AS declined_1h
+        FROM j
+        WINDOW w AS (PARTITION BY card_id ORDER BY event_ts
+                     RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL '1 microsecond' PRECEDING)),
+en AS (SELECT pay.*, c.card_id IS NOT NULL AS has_card, CAST(c.risk_tier AS INT) AS risk_tier,
+              CAST(c.chargebacks_30d AS INT) AS chargebacks_30d, c.is_blocked, c.customer_segment, c.issue_country,
+              m.merchant_id IS NOT NULL AS has_merchant, CAST(m.mcc AS VARCHAR) AS mcc, m.risk_score, m.fraud_rate_30d,
+              m.high_risk, cnt.amount_1h, cnt.count_1h, cnt.declined_1h
+       FROM pay JOIN cnt ON cnt.transaction_id = pay.transaction_id
+       LEFT JOIN card_profiles c ON c.card_id = pay.card_id
+       LEFT JOIN merchant_profiles m ON m.merchant_id = pay.merchant_id),
+sc AS (SELECT *, round(least(greatest(
+         {base} + CASE WHEN coalesce(is_blocked, false) THEN {blocked} ELSE {zero} END
+         + CASE WHEN coalesce(high_risk, false) THEN {high_risk} ELSE {zero} END
+         + least(coalesce(CAST(fraud_rate_30d AS DOUBLE), {zero}), {max_rate})
+         + least(coalesce(CAST(risk_tier AS DOUBLE), {zero}) * {tier_step}, {tier_cap})
+         + least(coalesce(CAST(chargebacks_30d AS DOUBLE), {zero}) * {cb_step}, {cb_cap})
+         + CASE WHEN coalesce(amount_eur > {large}, false) THEN {large_add} ELSE {zero} END
+         + CASE WHEN coalesce(declined_1h > {declines}, false) THEN {declines_add} ELSE {zero} END
+         + CASE WHEN coalesce(count_1h > {count}, false) THEN {count_add} ELSE {zero} END,
+         {zero}), {one}), 6) AS score FROM en),
+el AS (SELECT *, coalesce(channel = 'ECOM' AND NOT country IN ({excluded}), false) AS region,
+              has_merchant AND NOT coalesce(high_risk, false) AS safe_merchant FROM sc),
+ex AS (SELECT *,
+         region AND coalesce(amount_eur <= {lv_amount} AND coalesce(amount_1h, 0) + amount_eur <= {lv_total}
+                             AND coalesce(count_1h, 0) < {lv_count}, false) AS low_value,
+         region AND safe_merchant AND ({tra}) AS tra,
+         coalesce(customer_segment = 'trusted', false) AND safe_merchant AS trusted,
+         coalesce(customer_segment = 'corporate', false) AS corporate FROM el),
+se AS (SELECT *, CASE WHEN score >= {cutoff} THEN 'NONE' WHEN corporate THEN 'CORPORATE'
+                      WHEN trusted THEN 'TRUSTED_BENEFICIARY' WHEN tra THEN 'TRA' WHEN low_value THEN 'LOW_VALUE'
+                      ELSE 'NONE' END AS psd2_exemption FROM ex),
+de AS (SELECT *, CASE WHEN coalesce(is_blocked, false) OR score >= {decline} THEN 'DECLINE'
+                      WHEN score >= {challenge} AND psd2_exemption = 'NONE' THEN 'SCA' ELSE 'APPROVE' END AS decision,
+              false AS overridden FROM se)
+""".format(
+    order=", ".join(f"{c} ASC NULLS LAST" for c in clean.ARRIVAL_ORDER),
+    base=_d(config.RULE_BASE), blocked=_d(config.RULE_BLOCKED), high_risk=_d(config.RULE_HIGH_RISK_MERCHANT),
+    zero=_d(0.0), one=_d(1.0), max_rate=_d(config.RULE_MAX_MERCHANT_FRAUD_RATE),
+    tier_step=_d(config.RULE_TIER_STEP), tier_cap=_d(config.RULE_TIER_CAP),
+    cb_step=_d(config.RULE_CHARGEBACK_STEP), cb_cap=_d(config.RULE_CHARGEBACK_CAP),
+    large=_d(config.RULE_LARGE_AMOUNT), large_add=_d(config.RULE_LARGE_AMOUNT_ADD),
+    declines=config.RULE_DECLINES_1H, declines_add=_d(config.RULE_DECLINES_ADD),
+    count=config.RULE_COUNT_1H, count_add=_d(config.RULE_COUNT_ADD),
+    excluded=", ".join(f"'{c}'" for c in config.EXEMPTION_EXCLUDED_COUNTRIES),
+    lv_amount=_d(config.LOW_VALUE_MAX_AMOUNT), lv_total=_d(config.LOW_VALUE_MAX_CUMULATIVE),
+    lv_count=config.LOW_VALUE_MAX_COUNT,
+    tra=" OR ".join(f"coalesce(amount_eur <= {_d(cap)} AND coalesce(fraud_rate_30d, {_d(0.0)}) <= {_d(rate)}, false)"
+                    for cap, rate in config.TRA_TIERS),
+    cutoff=_d(config.EXEMPTION_SCORE_CUTOFF), decline=_d(config.DECLINE_SCORE), challenge=_d(config.CHALLENGE_SCORE))
+
+CARD_COUNTERS_SQL = "WITH " + _SCORING_CTE + """
+SELECT transaction_id, card_id, event_ts, amount_1h, count_1h, declined_1h FROM cnt
+"""
+
+ENRICH_TRANSACTIONS_SQL = "WITH " + _SCORING_CTE + """
+SELECT transaction_id, card_id, merchant_id, event_ts, amount, currency, country, channel, has_card, risk_tier,
+       chargebacks_30d, is_blocked, customer_segment, issue_country, has_merchant, mcc, risk_score, fraud_rate_30d,
+       high_risk, amount_1h, count_1h, declined_1h FROM en
+"""
+
+RULE_FEATURES_SQL = "WITH " + _SCORING_CTE + """
+SELECT transaction_id, CAST(amount_eur AS DOUBLE) AS amount, ln(1 + amount_eur) AS amount_log,
+       CAST(coalesce(channel = 'ECOM', false) AS DOUBLE) AS is_ecom, CAST(coalesce(channel = 'POS', false) AS DOUBLE) AS is_pos,
+       coalesce(CAST(risk_tier AS DOUBLE), 0.0) AS card_risk_tier,
+       coalesce(CAST(chargebacks_30d AS DOUBLE), 0.0) AS card_chargebacks_30d,
+       CAST(coalesce(is_blocked, false) AS DOUBLE) AS card_blocked, coalesce(CAST(risk_score AS DOUBLE), 0.0) AS merchant_risk_score,
+       CAST(coalesce(high_risk, false) AS DOUBLE) AS merchant_high_risk,
+       coalesce(CAST(fraud_rate_30d AS DOUBLE), 0.0) AS merchant_fraud_rate,
+       coalesce(CAST(amount_1h AS DOUBLE), 0.0) AS amount_1h, coalesce(CAST(count_1h AS DOUBLE), 0.0) AS count_1h,
+       coalesce(CAST(declined_1h AS DOUBLE), 0.0) AS declined_1h,
+       CAST(coalesce(issue_country = country, false) AS DOUBLE) AS issue_country_match
+FROM en
+"""
+
+RULE_SCORE_SQL = "WITH " + _SCORING_CTE + "SELECT transaction_id, score FROM sc"
+
+EXEMPTION_ELIGIBILITY_SQL = "WITH " + _SCORING_CTE + "SELECT transaction_id, low_value, tra, trusted, corporate FROM ex"
+
+SELECT_EXEMPTION_SQL = "WITH " + _SCORING_CTE + "SELECT transaction_id, score, psd2_exemption FROM se"
+
+DECIDE_SQL = "WITH " + _SCORING_CTE + "SELECT transaction_id, score, psd2_exemption, decision, overridden FROM de"
