@@ -331,3 +331,26 @@ EXEMPTION_ELIGIBILITY_SQL = "WITH " + _SCORING_CTE + "SELECT transaction_id, low
 SELECT_EXEMPTION_SQL = "WITH " + _SCORING_CTE + "SELECT transaction_id, score, psd2_exemption FROM se"
 
 DECIDE_SQL = "WITH " + _SCORING_CTE + "SELECT transaction_id, score, psd2_exemption, decision, overridden FROM de"
+
+_REASONS_CTE = """,
+rc AS (SELECT *, list_filter([
+         CASE WHEN overridden THEN 'DEGRADED_FAILSAFE_SCA' END,
+         CASE WHEN coalesce(is_blocked, false) THEN 'CARD_BLOCKED' END,
+         CASE WHEN score >= {decline} THEN 'HIGH_RISK_SCORE' WHEN score >= {challenge} THEN 'MEDIUM_RISK_SCORE'
+              ELSE 'LOW_RISK' END,
+         CASE WHEN coalesce(high_risk, false) THEN 'MERCHANT_HIGH_RISK' END,
+         CASE WHEN psd2_exemption <> 'NONE' THEN 'PSD2_' || psd2_exemption END], lambda x: x IS NOT NULL) AS reason_codes
+       FROM de)
+""".format(decline=_d(config.DECLINE_SCORE), challenge=_d(config.CHALLENGE_SCORE))
+
+REASON_CODES_SQL = "WITH " + _SCORING_CTE + _REASONS_CTE + "SELECT transaction_id, decision, reason_codes FROM rc"
+
+SCORE_PAYMENTS_SQL = "WITH " + _SCORING_CTE + _REASONS_CTE + """
+SELECT transaction_id, card_id, merchant_id, event_ts, amount_eur, score, psd2_exemption, decision, reason_codes,
+       'rules-1+stub' AS model_version FROM rc
+"""
+
+ROUTE_ALERTS_SQL = "WITH " + _SCORING_CTE + _REASONS_CTE + """
+SELECT transaction_id, card_id, merchant_id, device_fingerprint, ip, amount_eur, score, decision, reason_codes
+FROM rc WHERE decision = 'DECLINE'
+"""
