@@ -140,3 +140,9 @@ WITH r AS (SELECT CAST(row_number() OVER (ORDER BY ring_score DESC, card_id ASC)
            FROM card_profiles WHERE ring_score IS NOT NULL QUALIFY rank <= 100)
 SELECT *, count(*) FILTER (WHERE above_half) OVER () AS n_above_half FROM r
 """
+
+MERGE_GRAPH_FEATURES_SQL = """
+SELECT card_id, least(greatest(ring_score, 0.0), 1.0) AS ring_score,
+       list_transform(gnn_embedding[1:16], lambda x: round_even(x, 6)) AS gnn_embedding
+FROM card_profiles WHERE ring_score IS NOT NULL AND gnn_embedding IS NOT NULL AND len(gnn_embedding) >= 16
+"""

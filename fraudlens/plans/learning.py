@@ -208,3 +208,26 @@ e AS (SELECT CAST(r.i AS INT) AS bin, p.lo + (r.i - 1) * p.w AS lower,
       FROM range(1, 81) r(i) CROSS JOIN p WHERE p.lo IS NOT NULL)
 SELECT e.bin, e.lower, e.upper, coalesce(c.n, 0) AS n FROM e LEFT JOIN c ON c.bin = e.bin
 """
+
+ATTACH_GRAPH_FEATURES_SQL = "WITH " + common.FIRST_ARRIVAL_CTE + """
+SELECT fa.transaction_id, fa.card_id, coalesce(CAST(c.ring_score AS DOUBLE), 0.0) AS card_ring_score, """ + ", ".join(
+    f"coalesce(CAST(c.gnn_embedding[{i + 1}] AS DOUBLE), 0.0) AS card_emb_{i}" for i in range(16)) + """
+FROM fa LEFT JOIN card_profiles c ON c.card_id = fa.card_id
+"""
+
+_PAIRS_CTE = """
+pairs AS (SELECT d.tx_id, d.score, l.is_fraud FROM (
+            SELECT tx_id, score, row_number() OVER (PARTITION BY tx_id ORDER BY decision_ts DESC NULLS LAST,
+                                                    decision_id DESC NULLS LAST) AS rn
+            FROM raw_decisions WHERE tx_id IS NOT NULL AND score IS NOT NULL) d
+          JOIN txn_labels l ON l.transaction_id = d.tx_id WHERE d.rn = 1)
+"""
+
+FAIRNESS_REPORT_SQL = "WITH " + common.FIRST_ARRIVAL_CTE + "," + _PAIRS_CTE + """,
+per AS (SELECT fa.country, count(*) AS n, CAST(sum(p.is_fraud) AS BIGINT) AS frauds,
+               count(*) FILTER (WHERE p.is_fraud = 1 AND p.score >= 0.5) AS det
+        FROM pairs p JOIN fa ON fa.transaction_id = p.tx_id GROUP BY fa.country),
+r AS (SELECT country, n, frauds, CASE WHEN frauds = 0 THEN NULL ELSE det / frauds END AS tpr FROM per),
+e AS (SELECT CASE WHEN count(*) >= 2 THEN max(tpr) - min(tpr) ELSE 0.0 END AS disparity FROM r WHERE frauds >= 5)
+SELECT country, n, frauds, tpr, e.disparity, e.disparity <= 0.05 AS passes FROM r CROSS JOIN e
+"""
