@@ -331,7 +331,7 @@ FROM mix GROUP BY ALL
 
 EXEMPTION_MIX_SQL = "WITH " + common.CLEAN_TX_CTE + _MIX_CTE + _EXEMPTION_MIX_SELECT
 
-REGULATORY_CUBE_SQL = "WITH " + common.CLEAN_TX_CTE + """,
+_CUBE_FACTS_CTE = """,
 cf AS (
   SELECT *, issuer_country AS reporting_country,
          CAST(year(booking_date) AS VARCHAR) || '-Q' || CAST(quarter(booking_date) AS VARCHAR) AS quarter,
@@ -349,6 +349,9 @@ cf AS (
          CASE WHEN is_eea THEN 'eea' ELSE 'non_eea' END AS counterparty_geo,
          CASE WHEN has_case THEN case_loss_bearer END AS loss_bearer, false AS pisp_initiated
   FROM facts WHERE issuer_country IN ('SE','NO','DK','FI','EE'))
+"""
+
+_REGULATORY_CUBE_SELECT = """
 SELECT reporting_country, quarter, instrument, channel, sca_exemption, fraud_type, counterparty_geo, loss_bearer,
        pisp_initiated, count(*) AS tx_count, CAST(coalesce(sum(amount_eur), 0) AS DECIMAL(28,2)) AS tx_value_eur,
        count(*) FILTER (WHERE has_case) AS fraud_count,
@@ -357,6 +360,8 @@ SELECT reporting_country, quarter, instrument, channel, sca_exemption, fraud_typ
 FROM cf GROUP BY ALL
 """
 
+REGULATORY_CUBE_SQL = "WITH " + common.CLEAN_TX_CTE + _CUBE_FACTS_CTE + _REGULATORY_CUBE_SELECT
+
 REVIEW_QUEUE_SQL = "WITH " + common.CLEAN_TX_CTE + """
 SELECT t.tx_id, d.decision_id, t.amount_eur, t.issuer_country, t.merchant_country,
        list_filter([CASE WHEN t.amount_eur > 500 THEN 'amount' END,
@@ -447,3 +452,21 @@ SELECT coalesce(e.day, m.day) AS day, CAST(coalesce(events, 0) AS BIGINT) AS eve
        abs(coalesce(mart, 0) - coalesce(events, 0)) <= 0.00001 * coalesce(events, 0) AS matches
 FROM e FULL OUTER JOIN m ON e.day = m.day
 """
+
+HALF_YEAR_REPORT_SQL = "WITH " + common.CLEAN_TX_CTE + _CUBE_FACTS_CTE + """,
+hy AS (SELECT *, CAST(year(booking_date) AS VARCHAR) || '-H' || CASE WHEN month(booking_date) <= 6 THEN '1' ELSE '2' END
+                   AS half,
+              CASE WHEN merchant_country = issuer_country THEN 'domestic' WHEN is_eea THEN 'eea' ELSE 'non_eea' END
+                   AS geography
+       FROM cf),
+dims AS (SELECT reporting_country, half, 'instrument' AS dimension, instrument AS value, amount_eur, has_case FROM hy
+         UNION ALL SELECT reporting_country, half, 'channel', channel, amount_eur, has_case FROM hy
+         UNION ALL SELECT reporting_country, half, 'authentication', sca_exemption, amount_eur, has_case FROM hy
+         UNION ALL SELECT reporting_country, half, 'geography', geography, amount_eur, has_case FROM hy
+         UNION ALL SELECT reporting_country, half, 'total', 'all', amount_eur, has_case FROM hy)
+SELECT reporting_country, half, dimension, value, count(*) AS tx_count,
+       CAST(coalesce(sum(amount_eur), 0) AS DECIMAL(28,2)) AS tx_value_eur,
+       count(*) FILTER (WHERE has_case) AS fraud_count,
+       CAST(coalesce(sum(amount_eur) FILTER (WHERE has_case), 0) AS DECIMAL(28,2)) AS fraud_value_eur
+FROM dims GROUP BY ALL
+"""
