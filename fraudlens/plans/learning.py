@@ -231,3 +231,12 @@ r AS (SELECT country, n, frauds, CASE WHEN frauds = 0 THEN NULL ELSE det / fraud
 e AS (SELECT CASE WHEN count(*) >= 2 THEN max(tpr) - min(tpr) ELSE 0.0 END AS disparity FROM r WHERE frauds >= 5)
 SELECT country, n, frauds, tpr, e.disparity, e.disparity <= 0.05 AS passes FROM r CROSS JOIN e
 """
+
+TRAINING_WINDOW_SQL = "WITH " + common.FIRST_ARRIVAL_CTE + """,
+t AS (SELECT max(arrival_ts) AS as_of FROM payment_requests)
+SELECT fa.transaction_id, fa.event_ts,
+       CAST(CASE WHEN l.labelled_ts <= t.as_of THEN l.is_fraud ELSE 0 END AS BIGINT) AS label,
+       coalesce(l.labelled_ts <= t.as_of, false) AS label_known
+FROM fa CROSS JOIN t LEFT JOIN txn_labels l ON l.transaction_id = fa.transaction_id
+WHERE fa.event_ts >= t.as_of - INTERVAL 150 DAY AND fa.event_ts < t.as_of - INTERVAL 60 DAY
+"""

@@ -470,3 +470,23 @@ SELECT reporting_country, half, dimension, value, count(*) AS tx_count,
        CAST(coalesce(sum(amount_eur) FILTER (WHERE has_case), 0) AS DECIMAL(28,2)) AS fraud_value_eur
 FROM dims GROUP BY ALL
 """
+
+TRA_FRAUD_RATES_SQL = "WITH " + common.CLEAN_TX_CTE + """,
+b AS (SELECT booking_date, issuer_country, amount_eur, has_case,
+             CASE WHEN amount_eur > 0 AND amount_eur <= 100 THEN 'le_100'
+                  WHEN amount_eur > 100 AND amount_eur <= 250 THEN 'le_250'
+                  WHEN amount_eur > 250 AND amount_eur <= 500 THEN 'le_500' END AS band FROM facts),
+daily AS (SELECT booking_date, issuer_country, band, sum(amount_eur) AS v,
+                 coalesce(sum(amount_eur) FILTER (WHERE has_case), 0) AS f
+          FROM b WHERE band IS NOT NULL GROUP BY ALL),
+dates AS (SELECT DISTINCT booking_date AS as_of_date FROM facts WHERE booking_date IS NOT NULL),
+win AS (SELECT d.as_of_date, x.issuer_country, x.band, sum(x.v) AS v, sum(x.f) AS f
+        FROM dates d JOIN daily x ON x.booking_date BETWEEN d.as_of_date - INTERVAL 89 DAY AND d.as_of_date
+        GROUP BY ALL)
+SELECT as_of_date, issuer_country, band, CAST(v AS DECIMAL(28,2)) AS value_eur, CAST(f AS DECIMAL(28,2)) AS fraud_value_eur,
+       CASE WHEN v = 0 THEN NULL ELSE CAST(f AS DOUBLE) / CAST(v AS DOUBLE) * 10000 END AS rate_bps,
+       CASE band WHEN 'le_100' THEN 13.0 WHEN 'le_250' THEN 6.0 ELSE 1.0 END AS cap_bps,
+       CASE band WHEN 'le_100' THEN 13.0 WHEN 'le_250' THEN 6.0 ELSE 1.0 END
+         - CASE WHEN v = 0 THEN NULL ELSE CAST(f AS DOUBLE) / CAST(v AS DOUBLE) * 10000 END AS headroom_bps
+FROM win
+"""
