@@ -490,3 +490,11 @@ SELECT as_of_date, issuer_country, band, CAST(v AS DECIMAL(28,2)) AS value_eur,
          - CASE WHEN v = 0 THEN NULL ELSE CAST(f AS DOUBLE) / CAST(v AS DOUBLE) * 10000 END AS headroom_bps
 FROM win
 """
+
+STAR_SLICE_SQL = _KPIS_CTE + """
+SELECT booking_date, CAST(year(booking_date) AS INT) AS year,
+       CAST(year(booking_date) AS VARCHAR) || '-Q' || CAST(quarter(booking_date) AS VARCHAR) AS quarter,
+       CAST(month(booking_date) AS INT) AS month, dayname(booking_date) AS weekday, issuer_country, instrument_type,
+       tx_count, tx_value_eur, declined_count, fraud_count, fraud_value_eur, loss_eur
+FROM dk WHERE booking_date IS NOT NULL
+"""
