@@ -240,3 +240,21 @@ SELECT fa.transaction_id, fa.event_ts,
 FROM fa CROSS JOIN t LEFT JOIN txn_labels l ON l.transaction_id = fa.transaction_id
 WHERE fa.event_ts >= t.as_of - INTERVAL 150 DAY AND fa.event_ts < t.as_of - INTERVAL 60 DAY
 """
+
+COHORT_SCORECARD_SQL = "WITH " + common.FIRST_ARRIVAL_CTE + "," + _PAIRS_CTE + """,
+j AS (SELECT p.score, p.is_fraud, fa.country, fa.channel FROM pairs p JOIN fa ON fa.transaction_id = p.tx_id),
+d AS (SELECT 'country' AS dimension, country AS cohort, score, is_fraud FROM j
+      UNION ALL SELECT 'channel', channel, score, is_fraud FROM j),
+c AS (SELECT dimension, cohort, count(*) AS n,
+             count(*) FILTER (WHERE score >= 0.5 AND is_fraud = 0) AS fp, count(*) FILTER (WHERE score < 0.5 AND is_fraud = 0) AS tn,
+             count(*) FILTER (WHERE score >= 0.5 AND is_fraud = 1) AS tp, count(*) FILTER (WHERE score < 0.5 AND is_fraud = 1) AS fn
+      FROM d GROUP BY ALL),
+r AS (SELECT dimension, cohort, n, CASE WHEN fp + tn = 0 THEN NULL ELSE fp / (fp + tn) END AS fpr,
+             (tp + fp) / n AS selection_rate, CASE WHEN tp + fn = 0 THEN NULL ELSE tp / (tp + fn) END AS recall,
+             (fp + fn) / n AS error_rate FROM c)
+SELECT dimension, cohort, n, fpr, selection_rate, recall, error_rate,
+       CAST(rank() OVER (PARTITION BY dimension ORDER BY error_rate DESC NULLS LAST) AS INT) AS error_rank,
+       max(fpr) OVER (PARTITION BY dimension) - min(fpr) OVER (PARTITION BY dimension) AS fpr_gap,
+       max(recall) OVER (PARTITION BY dimension) - min(recall) OVER (PARTITION BY dimension) AS recall_gap
+FROM r
+"""
