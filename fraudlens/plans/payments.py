@@ -354,3 +354,20 @@ ROUTE_ALERTS_SQL = "WITH " + _SCORING_CTE + _REASONS_CTE + """
 SELECT transaction_id, card_id, merchant_id, device_fingerprint, ip, amount_eur, score, decision, reason_codes
 FROM rc WHERE decision = 'DECLINE'
 """
+
+FEATURE_SNAPSHOT_SQL = "WITH " + common.FIRST_ARRIVAL_CTE + """,
+ev AS (SELECT 'card' AS entity_type, card_id AS entity_id, event_ts, amount, merchant_id FROM fa
+       WHERE card_id IS NOT NULL AND amount IS NOT NULL AND event_ts IS NOT NULL
+       UNION ALL
+       SELECT 'merchant', merchant_id, event_ts, amount, merchant_id FROM fa
+       WHERE merchant_id IS NOT NULL AND amount IS NOT NULL AND event_ts IS NOT NULL),
+j AS (SELECT *, max(event_ts) OVER (PARTITION BY entity_type, entity_id) AS t FROM ev)
+SELECT entity_type || ':' || entity_id AS entity_key, entity_type, entity_id,
+       count(*) FILTER (WHERE event_ts >= t - INTERVAL 1 MINUTE AND event_ts <= t) AS count_1m, coalesce(round(sum(amount) FILTER (WHERE event_ts >= t - INTERVAL 1 MINUTE AND event_ts <= t), 4), 0.0) AS amount_1m,
+       count(*) FILTER (WHERE event_ts >= t - INTERVAL 5 MINUTE AND event_ts <= t) AS count_5m, coalesce(round(sum(amount) FILTER (WHERE event_ts >= t - INTERVAL 5 MINUTE AND event_ts <= t), 4), 0.0) AS amount_5m,
+       count(*) FILTER (WHERE event_ts >= t - INTERVAL 1 HOUR AND event_ts <= t) AS count_1h, coalesce(round(sum(amount) FILTER (WHERE event_ts >= t - INTERVAL 1 HOUR AND event_ts <= t), 4), 0.0) AS amount_1h,
+       count(*) FILTER (WHERE event_ts >= t - INTERVAL 24 HOUR AND event_ts <= t) AS count_24h, coalesce(round(sum(amount) FILTER (WHERE event_ts >= t - INTERVAL 24 HOUR AND event_ts <= t), 4), 0.0) AS amount_24h,
+       count(DISTINCT merchant_id) FILTER (WHERE event_ts >= t - INTERVAL 1 HOUR AND event_ts <= t) AS unique_merchants_1h,
+       max(event_ts) FILTER (WHERE event_ts <= t) AS last_seen_ts
+FROM j GROUP BY entity_type, entity_id
+"""
