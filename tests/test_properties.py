@@ -192,3 +192,22 @@ def test_latency_percentiles_are_within_the_rank_tolerance(spark, mid):
             assert ranks.min() - (0.01 * n + 1) <= target <= ranks.max() + (0.01 * n + 1)
             checked += 1
     assert checked > 0
+
+
+def test_tra_guard_matches_a_step_by_step_state_machine(spark, mid):
+    rows = ledger.tra_guard(spark, mid).toPandas()
+    assert len(rows) > 0
+    for _, grp in rows.sort_values("as_of_date").groupby(["issuer_country", "band"], dropna=False):
+        enabled, calm = True, 0
+        for r in grp.itertuples():
+            rate = None if pd.isna(r.rate_bps) else r.rate_bps
+            tripped = rate is not None and rate >= r.trigger_bps
+            if tripped:
+                enabled, calm = False, 0
+            state = enabled
+            if not enabled and not tripped:
+                calm = calm + 1 if rate is not None and rate < r.release_bps else 0
+                if calm >= 7:
+                    enabled, calm = True, 0
+            assert bool(r.tripped) == tripped
+            assert bool(r.tra_enabled) == state, (r.issuer_country, r.band, r.as_of_date)
