@@ -97,7 +97,7 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, support: int = SUPPORT,
     of word and entity in parts of the entity's information content; at 1 the word occurs nowhere
     else. Copies of a passage are one context. Words have three letters at least.
     """
-    spark, text = docs.sparkSession, F.col("text")
+    text = F.col("text")
     spans = found.select("doc_id", "text", F.explode(_entities()).alias("span"))
     before = F.substring(text, F.greatest(F.col("span.start") - CONTEXT, F.lit(0)) + 1, F.least(F.col("span.start"), F.lit(CONTEXT)))
     context = F.concat_ws(" ", F.regexp_replace(before, r"^\S*\s", ""),
@@ -107,14 +107,10 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, support: int = SUPPORT,
     def words(column: Column) -> Column:
         return F.explode(F.array_distinct(F.regexp_extract_all(column, F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("term")
 
-    path = fresh_path(spark, "known-terms")
-    (contexts.select("doc", "entity", "context", words(F.col("context"))).groupBy("entity", "term")
-     .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc").alias("both"))
-     .where(F.col("contexts") >= support).write.parquet(path))
-    # Written, so that Spark knows its size when it chooses how to join it to the corpus's words.
-    known = spark.read.parquet(path)
-    with_term = (docs.select(words(F.lower("text"))).join(known.select("term").distinct(), "term", "left_semi")
-                 .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
+    known = (contexts.select("doc", "entity", "context", words(F.col("context"))).groupBy("entity", "term")
+             .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc").alias("both"))
+             .where(F.col("contexts") >= support))
+    with_term = docs.select(words(F.lower("text"))).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     with_entity = contexts.groupBy("entity").agg(F.count_distinct("doc").alias("with_entity"))
     total = docs.agg(F.count(F.lit(1)).alias("total"))
     counts = known.join(with_entity, "entity").join(with_term, "term").crossJoin(F.broadcast(total))
