@@ -6,8 +6,10 @@ store (``applyInPandasWithState``) and expires on event time. Sinks are Parquet
 folders; the ``foreachBatch`` sinks write each micro-batch under its batch id with
 overwrite, so replaying a batch after a failure rewrites the same files.
 
-The source is a message hub in production; the jobs below replay a stored table in
-arrival order (see ``replay``) so that a stream can be checked against its batch form.
+The jobs take the stream to read (``source``), the folder to write (``sink``) and the folder of
+their progress (``checkpoint``). A job started again with the same three goes on where it stopped.
+Without a source they replay a stored table in arrival order (see ``replay``), so that
+a stream can be checked against its batch form.
 """
 
 from __future__ import annotations
@@ -62,14 +64,22 @@ def first_arrival_stream(stream: DataFrame, schema: T.StructType, ttl_seconds: i
         first_row, schema, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def stream_dedup(spark: SparkSession, root: str, ttl_seconds: int = 3600, slices: int = 8) -> DataFrame:
-    """Payment requests with repeats dropped, first arrival winning, replayed in arrival order."""
+def _requests(spark: SparkSession, root: str, source: DataFrame | None, slices: int) -> DataFrame:
+    """The request stream to read: ``source``, or else the stored requests in arrival order."""
+    if source is not None:
+        return source.select(*clean.REQUEST_COLUMNS)
     req = Lake(spark, root).payment_requests.select(*clean.REQUEST_COLUMNS)
-    folder = stage_slices(req, "arrival_ts", slices, ["event_ts", "arrival_ts"])
-    out = first_arrival_stream(read_slices(spark, folder, req.schema), req.schema, ttl_seconds)
-    sink, ckpt = fresh_path(spark, "stream-dedup"), fresh_path(spark, "stream-dedup-ckpt")
-    run_to_end(out.writeStream.format("parquet").option("path", sink).outputMode("append"), ckpt)
-    return spark.read.schema(req.schema).parquet(sink)
+    return read_slices(spark, stage_slices(req, "arrival_ts", slices, ["event_ts", "arrival_ts"]), req.schema)
+
+
+def stream_dedup(spark: SparkSession, root: str, ttl_seconds: int = 3600, slices: int = 8, source: DataFrame | None = None,
+                 sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Payment requests with repeats dropped, first arrival winning."""
+    requests = _requests(spark, root, source, slices)
+    out = first_arrival_stream(requests, requests.schema, ttl_seconds)
+    sink, checkpoint = sink or fresh_path(spark, "stream-dedup"), checkpoint or fresh_path(spark, "stream-dedup-ckpt")
+    run_to_end(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    return spark.read.schema(requests.schema).parquet(sink)
 
 
 # ---------------------------------------------------------------- card windows
@@ -81,22 +91,21 @@ def card_windows(stream: DataFrame, tolerance_seconds: int = 16, disorder_second
     allows tolerance + disorder."""
     adjusted = F.greatest(F.col("event_ts"), F.col("arrival_ts") - F.expr(f"INTERVAL {tolerance_seconds} SECONDS"))
     s = (stream.withColumn("adjusted_ts", adjusted)
-         .withWatermark("adjusted_ts", f"{tolerance_seconds + disorder_seconds} seconds")
-         .where(F.col("card_id").isNotNull()))
+         .withWatermark("adjusted_ts", f"{tolerance_seconds + disorder_seconds} seconds"))
     agg = s.groupBy("card_id", F.window("adjusted_ts", window).alias("w")).agg(
-        F.count(F.lit(1)).alias("tx_count"), F.sum("amount").alias("total_amount"),
+        F.count("card_id").alias("tx_count"), F.sum("amount").alias("total_amount"),
         F.avg("amount").alias("avg_amount"), F.max("amount").alias("max_amount"))
-    return agg.select("card_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+    # Rows without a card are left out here and not before: they still move the watermark on, which closes windows.
+    return agg.where(F.col("tx_count") > 0).select("card_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "tx_count", "total_amount", "avg_amount", "max_amount")
 
 
-def card_window_stream(spark: SparkSession, root: str, slices: int = 8) -> DataFrame:
+def card_window_stream(spark: SparkSession, root: str, slices: int = 8, source: DataFrame | None = None,
+                       sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Five-minute card spend windows over the request stream, each appended once final."""
-    req = Lake(spark, root).payment_requests.select(*clean.REQUEST_COLUMNS)
-    folder = stage_slices(req, "arrival_ts", slices, ["event_ts", "arrival_ts"])
-    out = card_windows(read_slices(spark, folder, req.schema))
-    sink, ckpt = fresh_path(spark, "card-windows"), fresh_path(spark, "card-windows-ckpt")
-    run_to_end(out.writeStream.format("parquet").option("path", sink).outputMode("append"), ckpt)
+    out = card_windows(_requests(spark, root, source, slices))
+    sink, checkpoint = sink or fresh_path(spark, "card-windows"), checkpoint or fresh_path(spark, "card-windows-ckpt")
+    run_to_end(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
     return spark.read.parquet(sink)
 
 
@@ -272,17 +281,20 @@ def _counter_state_fn(keep_seconds: int = 3600):
     return fold
 
 
-def stream_decisions(spark: SparkSession, root: str, slices: int = 8, model_version: str = "rules-1") -> DataFrame:
+def stream_decisions(spark: SparkSession, root: str, slices: int = 8, model_version: str = "rules-1",
+                     source: DataFrame | None = None, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Continuous scoring of arriving requests: decisions, DECLINE alerts and enforcement actions.
 
     Card counters come from per-card state and count only earlier payments of the card
-    that arrived no later than the one being scored; repeated requests are dropped in
-    the same state. Profiles and recorded decisions are static tables joined per batch.
+    that arrived no later than the one being scored. A first query drops repeated requests
+    of a transaction, whatever card they name, and this one reads what it wrote.
+    Profiles and recorded decisions are static tables joined per batch.
     """
     lk = Lake(spark, root)
-    req = lk.payment_requests.select(*clean.REQUEST_COLUMNS)
-    folder = stage_slices(req, "arrival_ts", slices, ["event_ts", "arrival_ts"])
-    stream = read_slices(spark, folder, req.schema).withWatermark("event_ts", "3 hours")
+    out_root, checkpoint = sink or fresh_path(spark, "stream-decisions"), checkpoint or fresh_path(spark, "stream-decisions-ckpt")
+    first = clean.validate_requests(_requests(spark, root, source, slices)).where("valid").select(*clean.REQUEST_COLUMNS)
+    stream_dedup(spark, root, source=first, sink=f"{out_root}/requests", checkpoint=f"{checkpoint}/requests")
+    stream = spark.readStream.schema(first.schema).parquet(f"{out_root}/requests").withWatermark("event_ts", "3 hours")
     valid = clean.validate_requests(stream).where("valid").drop("errors", "valid")
     priced = scoring.payments_in_eur(valid, lk.fx_rates)
     declines = scoring.recorded_declines(lk.raw_decisions)
@@ -293,7 +305,6 @@ def stream_decisions(spark: SparkSession, root: str, slices: int = 8, model_vers
         T.StructField("declined_1h", T.LongType())])
     counted = priced.groupBy("card_id").applyInPandasWithState(
         _counter_state_fn(), out_schema, COUNTER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    out_root = fresh_path(spark, "stream-decisions")
     cards, merchants = lk.card_profiles, lk.merchant_profiles
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -310,5 +321,5 @@ def stream_decisions(spark: SparkSession, root: str, slices: int = 8, model_vers
             f"{out_root}/enforcement/batch={batch_id}")
         scored.unpersist()
 
-    run_to_end(counted.writeStream.foreachBatch(write_batch), fresh_path(spark, "stream-decisions-ckpt"))
+    run_to_end(counted.writeStream.foreachBatch(write_batch), f"{checkpoint}/decisions")
     return spark.read.parquet(f"{out_root}/decisions").drop("batch")
