@@ -31,8 +31,12 @@ def daily_kpis(lk: Lake) -> DataFrame:
 
 
 def scalar(df: DataFrame, column: str):
-    """A one-value job parameter computed from the data (an aggregate, never rows)."""
-    row = df.agg(F.max(column).alias("v")).first()
+    """A one-value job parameter computed from the data (an aggregate, never rows).
+
+    A timestamp comes as text in the session's time zone, whatever the zone of the driver machine.
+    """
+    value = F.max(column)
+    row = df.agg((value.cast("string") if dict(df.dtypes)[column] == "timestamp" else value).alias("v")).first()
     return row["v"] if row else None
 
 

@@ -72,7 +72,7 @@ def graph_ring_features(spark: SparkSession, root: str, seed: int = 42, lake: st
     """Per card: spectral embedding and ring probability, ready to publish into card profiles.
 
     The ring classifier learns on a seeded 80% of cards. With a lake, the features are
-    patched into the card profiles (a new snapshot) and the patch counts written.
+    patched into the card profiles (a new snapshot with all their columns) and the patch counts written.
     """
     lk = Lake(spark, root)
     edges = _edges(lk).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
@@ -84,7 +84,10 @@ def graph_ring_features(spark: SparkSession, root: str, seed: int = 42, lake: st
         F.transform("embedding", lambda x: F.round(x, 6)).alias("gnn_embedding"))
     if lake:
         patched = graph.patch_card_profiles(lk.card_profiles, out, create_missing=False)
-        sinks.write_snapshot(patched, f"{lake}/card_profiles")
+        new = out.select("card_id", F.col("ring_score").alias("_score"), F.col("gnn_embedding").alias("_embedding"))
+        profiles = lk.card_profiles.join(new, "card_id", "left").withColumns(
+            {"ring_score": F.coalesce("_score", "ring_score"), "gnn_embedding": F.coalesce("_embedding", "gnn_embedding")})
+        sinks.write_snapshot(profiles.select(*lk.card_profiles.columns), f"{lake}/card_profiles")
         patched.groupBy("status").count().write.mode("overwrite").parquet(f"{lake}/card_profile_patch_counts")
     return out
 

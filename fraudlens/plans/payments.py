@@ -108,10 +108,10 @@ def enforcement_actions(spark: SparkSession, root: str, lake: str | None = None)
         from fraudlens.operators.controls import upsert_by_key
         from fraudlens.sources import sinks
         cases_path = f"{lake}/enforcement_cases"
-        current = sinks.read_or_none(spark, cases_path)
+        current = sinks.latest_snapshot(spark, cases_path)
         new = scoring.enforcement_cases(out)
         merged = new if current is None else upsert_by_key(current, new, "transaction_id", keep="current")
-        sinks.write_snapshot(merged, cases_path + "_snapshots")
+        sinks.write_snapshot(merged, cases_path)
     return out
 
 

@@ -9,12 +9,13 @@ leaves a partial slice until it is rerun.
 
 from __future__ import annotations
 
-import uuid
+import time
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -44,34 +45,38 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a Parquet table, or None when it does not exist or cannot be read."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except (PySparkException, Py4JJavaError):  # the latter for a file whose footer is damaged
         return None
 
 
 def write_snapshot(df: DataFrame, root: str, version: str | None = None) -> str:
     """Write ``df`` as a new snapshot folder under ``root`` and return its path.
 
-    Earlier snapshots stay readable; readers pick the newest folder name.
+    Earlier snapshots stay readable. Versions are times by default, so the greatest is the newest.
     """
-    version = version or uuid.uuid4().hex
+    version = version or f"{time.time_ns():020d}"
     path = f"{root.rstrip('/')}/snapshot={version}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest snapshot under ``root``, or None when there is none yet."""
+    snapshots = read_or_none(spark, root)
+    if snapshots is None:
+        return None
+    newest = snapshots.agg(F.max("snapshot").alias("v")).first()["v"]
+    return snapshots.where(F.col("snapshot") == F.lit(newest)).drop("snapshot")
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Overwrite the partitions of ``df`` (dynamic mode) in a table partitioned by ``partition_by``."""
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        fmt = "text" if df.columns == [*partition_by, "document"] else "parquet"
-        df.write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    """Replace a table partitioned by ``partition_by`` with ``df``: partitions that ``df`` no longer has go too."""
+    fmt = "text" if df.columns == [*partition_by, "document"] else "parquet"
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
+     .partitionBy(*partition_by).save(path))
 
 
 def write_documents(docs: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write the ``document`` text column, one folder per ``partition_by`` value (e.g. one JSON
-    report per quarter and country); only the folders present in ``docs`` are replaced."""
+    report per quarter and country), replacing the documents written before."""
     write_partitioned(docs.select(*partition_by, "document").repartition(*partition_by), path, partition_by)
