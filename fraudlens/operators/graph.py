@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fraudlens import config
 from fraudlens.functions.columns import sha_int
 from fraudlens.operators import linalg
+from fraudlens.operators.components import connected_components
 from fraudlens.operators.clean import latest_per_key
 from fraudlens.operators.ranking import ordinal
 from fraudlens.session import cut_lineage
@@ -100,43 +101,32 @@ def two_hop(edges: DataFrame, anchors: DataFrame, limit: int = 50) -> DataFrame:
     """
     links = cut_lineage(undirected_links(edges))
     degree = links.groupBy("a").agg(F.count(F.lit(1)).alias("_deg"))
-    first = (anchors.join(links, anchors["anchor"] == links["a"])
-             .select("alert_id", "anchor", F.col("b").alias("mid"))
+    # Alerts on the same anchor have the same paths, so these are found once per anchor.
+    first = (anchors.select("anchor").distinct().join(links, F.col("anchor") == links["a"])
+             .select("anchor", F.col("b").alias("mid"))
              .join(degree.where(F.col("_deg") >= 2).select(F.col("a").alias("mid")), "mid", "left_semi"))
-    first = first.withColumn("_r", F.row_number().over(Window.partitionBy("alert_id").orderBy("mid")))
+    first = first.withColumn("_r", F.row_number().over(Window.partitionBy("anchor").orderBy("mid")))
     first = first.where(F.col("_r") <= limit).drop("_r")
     ends = links.withColumn("_r", F.row_number().over(Window.partitionBy("a").orderBy("b")))
     ends = ends.where(F.col("_r") <= limit + 1).select(F.col("a").alias("mid"), F.col("b").alias("end"))
     paths = first.join(ends, "mid").where(F.col("end") != F.col("anchor"))
-    w = Window.partitionBy("alert_id").orderBy("mid", "end")
+    w = Window.partitionBy("anchor").orderBy("mid", "end")
     ranked = paths.withColumn("path_rank", F.row_number().over(w)).where(F.col("path_rank") <= limit)
-    return ranked.select("alert_id", "anchor", F.col("path_rank").cast("int"), "mid", "end")
+    return anchors.join(ranked, "anchor").select("alert_id", "anchor", F.col("path_rank").cast("int"), "mid", "end")
 
 
 # ---------------------------------------------------------------- components
 
-def ring_components(links: DataFrame, max_degree: int = 50, max_iterations: int = 100) -> DataFrame:
+def ring_components(links: DataFrame, max_degree: int = 50) -> DataFrame:
     """Connected groups of cards sharing devices or IPs, hubs (more than ``max_degree``
-    cards) removed. Minimum-label propagation to a fixed point, lineage cut by
-    checkpoints; returns cards in components of at least two cards."""
-    deg = links.groupBy("entity").agg(F.count_distinct("card_id").alias("_d"))
-    kept = links.join(deg.where(F.col("_d") <= max_degree).select("entity"), "entity", "left_semi").distinct()
-    labels = kept.select("card_id").distinct().withColumn("label", F.col("card_id"))
-    labels = cut_lineage(labels)
-    for i in range(max_iterations):
-        ent = kept.join(labels, "card_id").groupBy("entity").agg(F.min("label").alias("elabel"))
-        prop = kept.join(ent, "entity").groupBy("card_id").agg(F.min("elabel").alias("nlabel"))
-        new = (labels.join(prop, "card_id", "left")
-               .select("card_id", F.least("label", F.coalesce("nlabel", "label")).alias("label")))
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "card_id").where(F.col("label") != F.col("old"))
-        done = changed.isEmpty()
-        labels = new
-        if done:
-            break
-    size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(size.where(F.col("component_size") >= 2), "label")
-            .select("card_id", F.col("label").alias("component_id"), "component_size"))
+    cards) removed. Returns cards in components of at least two cards, named by their smallest card."""
+    deg = links.groupBy("entity").agg(F.count_distinct("card_id").alias("_d"), F.min("card_id").alias("first"))
+    # The cards of an entity are connected through its smallest card.
+    edges = links.join(deg.where(F.col("_d") <= max_degree), "entity").select("card_id", "first")
+    labels = cut_lineage(connected_components(edges, "card_id", "first"))
+    size = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(size, "component").select(
+        F.col("node").alias("card_id"), F.col("component").alias("component_id"), "component_size")
 
 
 # ---------------------------------------------------------------- embeddings
