@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fraudlens import config
 from fraudlens.functions.columns import exemption_code, half_of, is_decline, map_fraud_type, quarter_of, safe_ratio
-from fraudlens.operators.clean import latest_decision_per_tx
+from fraudlens.operators.clean import latest_decision_per_tx, latest_per_key
 
 MONEY = "decimal(28,2)"
 
@@ -324,3 +324,36 @@ def tra_guard(rates: DataFrame, calm_days: int = config.TRA_CALM_DAYS) -> DataFr
     enabled = F.col("_last_trip").isNull() | (F.coalesce("_last_release", F.lit(0)) > F.col("_last_trip"))
     return df.select("as_of_date", "issuer_country", "band", "rate_bps", "trigger_bps", "release_bps", "tripped",
                      enabled.alias("tra_enabled"))
+
+
+def merchant_fraud_rates(facts: DataFrame, days: int = 30) -> DataFrame:
+    """Payments, fraud by value and cases per merchant over the ``days`` up to each booking date.
+
+    Each day's totals of a merchant are spread to the dates whose window holds them, so a busy
+    merchant is aggregated before anything is shuffled by it.
+    """
+    amount = F.coalesce("amount_eur", F.lit(0))
+    daily = (facts.where("merchant_id is not null and booking_date is not null").groupBy("merchant_id", "booking_date")
+             .agg(F.count(F.lit(1)).alias("tx_count"), F.sum(amount).alias("value_eur"),
+                  F.sum(F.when(F.col("has_case"), amount).otherwise(0)).alias("fraud_value_eur"),
+                  F.sum(F.coalesce("n_cases", F.lit(0))).alias("case_count")))
+    dates = facts.select(F.col("booking_date").alias("as_of_date")).where("as_of_date is not null").distinct()
+    spread = daily.withColumn("as_of_date", F.explode(F.sequence("booking_date", F.date_add("booking_date", days - 1))))
+    rolled = (spread.join(dates, "as_of_date", "left_semi").groupBy("merchant_id", "as_of_date")
+              .agg(F.sum("tx_count").alias("tx_count"), F.sum("value_eur").cast(MONEY).alias("value_eur"),
+                   F.sum("fraud_value_eur").cast(MONEY).alias("fraud_value_eur"), F.sum("case_count").alias("case_count")))
+    rate = F.when(F.col("value_eur") > 0, F.col("fraud_value_eur").cast("double") / F.col("value_eur").cast("double"))
+    return rolled.withColumn(f"fraud_rate_{days}d", F.coalesce(rate, F.lit(0.0)))
+
+
+def card_chargebacks(cases: DataFrame, requests: DataFrame, days: int = 30) -> DataFrame:
+    """Cases per card over the ``days`` before each day, on days where there are any.
+
+    A case belongs to the card that its payment first arrived with.
+    """
+    owner = latest_per_key(requests.select("transaction_id", "card_id", "arrival_ts").where("transaction_id is not null"), "transaction_id",
+                           [F.col("arrival_ts").asc_nulls_last(), F.col("card_id").desc_nulls_last()])
+    owned = (cases.where("case_date is not null").select("case_date", F.col("tx_id").alias("transaction_id"))
+             .join(owner.where("card_id != ''").select("transaction_id", "card_id"), "transaction_id"))
+    counted = F.explode(F.sequence(F.date_add("case_date", 1), F.date_add("case_date", days))).alias("as_of_date")
+    return owned.select("card_id", counted).groupBy("card_id", "as_of_date").agg(F.count(F.lit(1)).alias(f"chargebacks_{days}d"))

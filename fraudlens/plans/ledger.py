@@ -202,6 +202,44 @@ def tra_guard(spark: SparkSession, root: str) -> DataFrame:
     return marts.tra_guard(marts.tra_fraud_rates(common.payment_facts(Lake(spark, root))))
 
 
+def merchant_fraud_rate_30d(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Thirty-day fraud rate by value and case count of each merchant, for every booking day.
+
+    Scoring holds the rate against exemption limits. With a lake, the merchant profiles are
+    written as a new snapshot with the latest day's rate and all other fields kept.
+    """
+    lk = Lake(spark, root)
+    out = marts.merchant_fraud_rates(common.payment_facts(lk))
+    if lake:
+        latest = out.agg(F.max("as_of_date").alias("as_of_date"))
+        rates = out.join(F.broadcast(latest), "as_of_date").select("merchant_id", F.col("fraud_rate_30d").alias("_rate"))
+        profiles = lk.merchant_profiles.join(rates, "merchant_id", "left").withColumn(
+            "fraud_rate_30d", F.coalesce("_rate", "fraud_rate_30d"))
+        sinks.write_snapshot(profiles.select(*lk.merchant_profiles.columns), f"{lake}/merchant_profiles")
+    return out
+
+
+def card_chargebacks_30d(spark: SparkSession, root: str, as_of: dt.date | str | None = None,
+                         lake: str | None = None) -> DataFrame:
+    """Confirmed cases of each card over the thirty days before each day.
+
+    With a lake, the card profiles are written as a new snapshot with the counts of ``as_of`` (default:
+    the day after the latest case), 0 without cases, and all other fields kept.
+    """
+    lk = Lake(spark, root)
+    cases = common.clean_cases(lk)
+    out = marts.card_chargebacks(cases, lk.payment_requests)
+    if lake:
+        if as_of is None:
+            as_of = common.scalar(cases.select(F.date_add("case_date", 1).alias("day")), "day")
+        counts = out.where(F.col("as_of_date") == F.to_date(F.lit(str(as_of)))).select(
+            "card_id", F.col("chargebacks_30d").alias("_count"))
+        profiles = lk.card_profiles.join(counts, "card_id", "left").withColumn(
+            "chargebacks_30d", F.coalesce("_count", F.lit(0)).cast("int"))
+        sinks.write_snapshot(profiles.select(*lk.card_profiles.columns), f"{lake}/card_profiles")
+    return out
+
+
 # ---------------------------------------------------------------- daily refresh
 
 def refresh_day(spark: SparkSession, root: str, date: dt.date | str | None = None,
@@ -498,3 +536,25 @@ SELECT booking_date, CAST(year(booking_date) AS INT) AS year,
        tx_count, tx_value_eur, declined_count, fraud_count, fraud_value_eur, loss_eur
 FROM dk WHERE booking_date IS NOT NULL
 """
+
+MERCHANT_FRAUD_RATE_30D_SQL = "WITH " + common.CLEAN_TX_CTE + """,
+daily AS (SELECT t.merchant_id, t.booking_date, count(*) AS n, sum(coalesce(t.amount_eur, 0)) AS v,
+                 sum(CASE WHEN c.n_cases IS NOT NULL THEN coalesce(t.amount_eur, 0) ELSE 0 END) AS f,
+                 sum(coalesce(c.n_cases, 0)) AS k
+          FROM clean_tx t LEFT JOIN case_sum c ON c.tx_id = t.tx_id
+          WHERE t.merchant_id IS NOT NULL AND t.booking_date IS NOT NULL GROUP BY ALL),
+dates AS (SELECT DISTINCT booking_date AS d FROM clean_tx WHERE booking_date IS NOT NULL)
+SELECT merchant_id, d AS as_of_date, CAST(sum(n) AS BIGINT) AS tx_count, CAST(sum(v) AS DECIMAL(28,2)) AS value_eur,
+       CAST(sum(f) AS DECIMAL(28,2)) AS fraud_value_eur, CAST(sum(k) AS BIGINT) AS case_count,
+       CASE WHEN sum(v) > 0 THEN CAST(sum(f) AS DOUBLE) / CAST(sum(v) AS DOUBLE) ELSE 0 END AS fraud_rate_30d
+FROM dates JOIN daily ON booking_date BETWEEN d - 29 AND d GROUP BY merchant_id, d
+"""
+
+CARD_CHARGEBACKS_30D_SQL = "WITH " + common.CLEAN_TX_CTE + """,
+owner AS (SELECT transaction_id, card_id FROM (
+            SELECT transaction_id, card_id, row_number() OVER (PARTITION BY transaction_id
+                   ORDER BY arrival_ts ASC NULLS LAST, card_id DESC NULLS LAST) AS n FROM payment_requests) WHERE n = 1)
+SELECT o.card_id, CAST(c.case_date + d.n AS DATE) AS as_of_date, count(*) AS chargebacks_30d
+FROM clean_cases c JOIN owner o ON o.transaction_id = c.tx_id CROSS JOIN (SELECT CAST(unnest(range(1, 31)) AS INT) AS n) d
+WHERE c.case_date IS NOT NULL AND o.card_id <> '' GROUP BY ALL
+"""
