@@ -9,6 +9,10 @@ split each key into day buckets (``time_buckets``); an event that lies within on
 span of its bucket's end is also copied, as context only, into the next bucket.
 A partition then holds at most two days of one key, whatever its total volume,
 and a one-hour frame duplicates only the last hour of each day.
+
+Within a partition, frames are differences of one running sum (``trailing_totals``): an event
+is added when it enters a frame and taken off when it leaves. So the work grows with the number of
+events, not with their square as it would if every event summed its own frame.
 """
 
 from __future__ import annotations
@@ -23,9 +27,39 @@ DAY_SECONDS = 86_400
 US = 1_000_000
 
 
-def _frame_values(w: Window, span_s: int, amount: str) -> tuple[Column, Column]:
-    frame = w.rangeBetween(-span_s * US, 0)
-    return F.count(F.lit(1)).over(frame), F.round(F.sum(amount).over(frame), 4)
+#: Exact, so that what is taken off a running sum equals what was added.
+EXACT = "decimal(28,8)"
+
+
+def trailing_totals(df: DataFrame, keys: list[str], us: str, gap_us: int, frames: list[tuple[Column, dict[str, tuple[str, Column]]]]) -> DataFrame:
+    """Add to each row sums over rows of the same ``keys`` that are inside a frame at its time ``us``.
+
+    A row is inside from ``gap_us`` after its time until just before the frame's leaving time.
+    ``frames`` lists leaving times with the sums they end: name to type and value. Null values count as 0.
+    """
+    values = {name: value for _, sums in frames for name, value in sums.items()}
+    row = F.struct(*df.columns)
+
+    def step(at: Column, sign: int, names, own: Column) -> Column:
+        return F.struct(at.alias("at"), own.alias("row"), *[
+            (F.coalesce(value, F.lit(0)) * sign if name in names else F.lit(0)).cast(dtype).alias(name)
+            for name, (dtype, value) in values.items()])
+
+    nothing = F.when(F.lit(False), row)
+    steps = [step(F.col(us) + gap_us, 1, values, F.when(F.lit(gap_us == 0), row))]
+    if gap_us:
+        steps.append(step(F.col(us), 1, (), F.when(F.lit(True), row)))
+    steps += [step(leaves, -1, sums, nothing) for leaves, sums in frames]
+    timeline = df.select(*keys, F.inline(F.array(*steps)))
+    so_far = Window.partitionBy(*keys).orderBy("at")
+    totals = timeline.select("row", *[F.sum(name).over(so_far).alias(name) for name in values])
+    return totals.where(F.col("row").isNotNull()).select("row.*", *values)
+
+
+def _leaves_as_distinct(keys: list[str], what: str, us: str, gap_us: int, leaves: Column) -> Column:
+    """When a row stops counting as its frame's only one of its ``what``: when it leaves, or the next such row enters."""
+    following = F.lead(us).over(Window.partitionBy(*keys, what).orderBy(us))
+    return F.least(leaves, following + gap_us)
 
 
 def time_buckets(df: DataFrame, us: str, span_us: int, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
@@ -56,22 +90,22 @@ def velocity_features(events: DataFrame, key: str, ts: str = "event_ts", amount:
     """
     longest = max(s for _, s in config.VELOCITY_SPANS)
     df = events.withColumn("_us", micros(ts))
+    keys = [key]
     if bucket_seconds is not None:
         df = time_buckets(df, "_us", longest * US, bucket_seconds)
-        w = Window.partitionBy(key, "_bucket").orderBy("_us")
+        keys.append("_bucket")
     else:
         df = df.withColumn("_own", F.lit(True))
-        w = Window.partitionBy(key).orderBy("_us")
-    cols = []
-    for name, span in config.VELOCITY_SPANS:
-        n, s = _frame_values(w, span, amount)
-        cols += [n.alias(f"count_{name}"), s.alias(f"amount_{name}")]
+    frames = [(F.col("_us") + span * US + 1, {f"count_{name}": ("long", F.lit(1)), f"amount_{name}": (EXACT, F.col(amount))})
+              for name, span in config.VELOCITY_SPANS]
     if with_unique_merchants:
-        um = F.size(F.collect_set(merchant).over(w.rangeBetween(-3600 * US, 0))).cast("long")
-    else:
-        um = F.lit(1).cast("long")
-    out = df.select("*", *cols, um.alias("unique_merchants_1h")).where("_own")
-    return out.drop("_us", "_own", *(["_bucket"] if bucket_seconds is not None else []))
+        df = df.withColumn("_leaves", _leaves_as_distinct(keys, merchant, "_us", 0, F.col("_us") + 3600 * US + 1))
+        frames.append((F.col("_leaves"), {"unique_merchants_1h": ("long", F.col(merchant).isNotNull().cast("long"))}))
+    out = trailing_totals(df, keys, "_us", 0, frames).where("_own")
+    out = out.withColumns({f"amount_{name}": F.round(F.col(f"amount_{name}").cast("double"), 4) for name, _ in config.VELOCITY_SPANS})
+    if not with_unique_merchants:
+        out = out.withColumn("unique_merchants_1h", F.lit(1).cast("long"))
+    return out.drop("_us", "_own", "_bucket", "_leaves")
 
 
 def velocity_events(first_arrived: DataFrame, key: str) -> DataFrame:
@@ -126,14 +160,14 @@ def card_history(events: DataFrame, mode: str = "prior") -> DataFrame:
     w = Window.partitionBy("card_id").orderBy("_us")
     span = DAY_SECONDS * US
     if mode == "prior":
-        frame = (Window.partitionBy("card_id", "_bucket").orderBy("_us")
-                 .rangeBetween(-(span - 1), -1))
-        n = F.count(F.lit(1)).over(frame)
-        s = F.coalesce(F.sum("amount").over(frame), F.lit(0.0))
-        m = F.size(F.collect_set("merchant_id").over(frame)).cast("long")
-        out = time_buckets(df, "_us", span).select(
-            "*", n.alias("card_txn_count_24h"), s.alias("card_amount_sum_24h"),
-            m.alias("card_distinct_merchants_24h")).where("_own").drop("_bucket", "_own")
+        keys = ["card_id", "_bucket"]
+        df = time_buckets(df, "_us", span)
+        df = df.withColumn("_leaves", _leaves_as_distinct(keys, "merchant_id", "_us", 1, F.col("_us") + span))
+        out = trailing_totals(df, keys, "_us", 1, [
+            (F.col("_us") + span, {"card_txn_count_24h": ("long", F.lit(1)), "card_amount_sum_24h": (EXACT, F.col("amount"))}),
+            (F.col("_leaves"), {"card_distinct_merchants_24h": ("long", F.col("merchant_id").isNotNull().cast("long"))})])
+        out = out.withColumn("card_amount_sum_24h", F.col("card_amount_sum_24h").cast("double"))
+        out = out.where("_own").drop("_bucket", "_own", "_leaves")
     elif mode == "lagged":
         frame = w.rangeBetween(-(span - 1), 0)
         own = df.select("*", F.count(F.lit(1)).over(frame).alias("_n"), F.sum("amount").over(frame).alias("_s"),
@@ -158,8 +192,10 @@ def card_counters(payments: DataFrame, declined: Column, mode: str = "trailing")
     """
     df = payments.withColumn("_us", micros("event_ts")).withColumn("_declined", declined.cast("long"))
     if mode == "trailing":
-        df = time_buckets(df, "_us", 3600 * US)
-        frame = Window.partitionBy("card_id", "_bucket").orderBy("_us").rangeBetween(-3600 * US, -1)
+        out = trailing_totals(time_buckets(df, "_us", 3600 * US), ["card_id", "_bucket"], "_us", 1, [(F.col("_us") + 3600 * US + 1, {
+            "amount_1h": (EXACT, F.col("amount_eur")), "count_1h": ("long", F.lit(1)), "declined_1h": ("long", F.col("_declined"))})])
+        out = out.withColumn("amount_1h", F.col("amount_1h").cast("double"))
+        return out.where("_own").drop("_us", "_declined", "_bucket", "_own")
     elif mode == "idle_reset":
         order = Window.partitionBy("card_id").orderBy("_us", "transaction_id")
         gap = F.col("_us") - F.lag("_us").over(order)
@@ -173,8 +209,6 @@ def card_counters(payments: DataFrame, declined: Column, mode: str = "trailing")
                     F.coalesce(F.sum("amount_eur").over(frame), F.lit(0.0)).alias("amount_1h"),
                     F.count(F.lit(1)).over(frame).alias("count_1h"),
                     F.coalesce(F.sum("_declined").over(frame), F.lit(0)).cast("long").alias("declined_1h"))
-    if mode == "trailing":
-        out = out.where("_own").drop("_bucket", "_own")
     return out.drop("_us", "_declined", "_new", "_session")
 
 
@@ -222,9 +256,10 @@ def shared_device_bursts(payments: DataFrame, min_cards: int = 3, span_minutes:
     """Payments where at least ``min_cards`` distinct cards used the same device at the same
     merchant within the trailing ``span_minutes`` (the payment included)."""
     span = span_minutes * 60 * US
+    keys = ["device_fingerprint", "merchant_id", "_bucket"]
     df = time_buckets(payments.withColumn("_us", micros("event_ts")), "_us", span)
-    w = (Window.partitionBy("device_fingerprint", "merchant_id", "_bucket").orderBy("_us")
-         .rangeBetween(-span, 0))
-    out = df.select("transaction_id", "device_fingerprint", "merchant_id", "event_ts", "_own",
-                    F.size(F.collect_set("card_id").over(w)).cast("long").alias("n_cards"))
-    return out.where(F.col("_own") & (F.col("n_cards") >= min_cards)).drop("_own")
+    df = df.withColumn("_leaves", _leaves_as_distinct(keys, "card_id", "_us", 0, F.col("_us") + span + 1))
+    out = trailing_totals(df.select("transaction_id", "event_ts", "card_id", *keys, "_us", "_own", "_leaves"), keys, "_us", 0,
+                          [(F.col("_leaves"), {"n_cards": ("long", F.col("card_id").isNotNull().cast("long"))})])
+    return (out.where(F.col("_own") & (F.col("n_cards") >= min_cards))
+            .select("transaction_id", "device_fingerprint", "merchant_id", "event_ts", "n_cards"))
