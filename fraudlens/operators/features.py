@@ -118,12 +118,17 @@ FEATURE_COLUMNS = tuple(c for name, _ in config.VELOCITY_SPANS for c in (f"count
     "unique_merchants_1h",)
 
 
+#: Tasks over which the events of one entity are dealt.
+SALTS = 16
+
+
 def feature_snapshot(card_events: DataFrame, merchant_events: DataFrame, as_of=None) -> DataFrame:
     """Velocity values per 'card:<id>' and 'merchant:<id>' entity at a reference time.
 
     The reference time is ``as_of`` or, without it, the entity's last event. It is a
-    per-entity aggregate joined back to the events, then conditional aggregates:
-    both steps combine map-side, so a hot entity is never gathered in one task.
+    per-entity aggregate joined back to the events, then conditional aggregates. The join deals
+    each entity's events over ``SALTS`` tasks, which combine them before the
+    aggregate's own shuffle, so a busy entity is never gathered in one task.
     """
     def keyed(ev: DataFrame, kind: str, key: str) -> DataFrame:
         return ev.select(F.lit(kind).alias("entity_type"), F.col(key).alias("entity_id"),
@@ -133,7 +138,9 @@ def feature_snapshot(card_events: DataFrame, merchant_events: DataFrame, as_of=N
     ents = ["entity_type", "entity_id"]
     if as_of is None:
         ref = ev.groupBy(*ents).agg(F.max("event_ts").alias("_t"))
-        ev = ev.join(ref, ents)
+        salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
+        salt = F.pmod(F.xxhash64("event_ts", "amount", "merchant_id"), F.lit(SALTS)).cast("int")
+        ev = ev.withColumn("_salt", salt).join(ref.select("*", salts), [*ents, "_salt"])
     else:
         ev = ev.withColumn("_t", F.to_timestamp(F.lit(str(as_of))))
     us, t = micros("event_ts"), micros("_t")

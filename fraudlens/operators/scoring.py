@@ -22,6 +22,7 @@ from fraudlens.functions.columns import is_decline
 from fraudlens.operators import features
 from fraudlens.operators.clean import latest_per_key
 from fraudlens.operators.ranking import ordinal, running_totals
+from fraudlens.session import cut_lineage
 
 CARD_FIELDS = ("risk_tier", "chargebacks_30d", "is_blocked", "customer_segment", "issue_country")
 MERCHANT_FIELDS = ("mcc", "risk_score", "fraud_rate_30d", "high_risk")
@@ -257,11 +258,10 @@ def low_value_counters(scored: DataFrame) -> DataFrame:
                          "_pos", ["_sca", "_amt0"])
     run = run.select("*", (F.col("cum__sca") - F.col("_sca")).alias("_sca_before"),
                      (F.col("cum__amt0") - F.col("_amt0")).alias("_amt_before"))
-    card_base = run.groupBy("card_id").agg(F.min("_sca_before").alias("_card_base"))
-    run = run.join(card_base, "card_id").withColumn("_seg", F.col("_sca_before") - F.col("_card_base"))
-    seg_start = run.groupBy("card_id", "_seg").agg(F.min("_pos").alias("_start_pos"),
-                                                    F.min_by("_amt_before", "_pos").alias("_start_amt"))
-    df = run.join(seg_start, ["card_id", "_seg"]).select(
+    # Written, so that Spark can split a long group's rows when it joins its first one to them.
+    seg_start = cut_lineage(run.groupBy("card_id", "_sca_before").agg(
+        F.min("_pos").alias("_start_pos"), F.min_by("_amt_before", "_pos").alias("_start_amt")))
+    df = run.join(seg_start, ["card_id", "_sca_before"]).select(
         "transaction_id", "card_id", "event_ts", "amount_eur",
         (F.col("_amt_before") - F.col("_start_amt")).cast("double").alias("prior_spend_eur"),
         (F.col("_pos") - F.col("_start_pos")).alias("prior_count"))
