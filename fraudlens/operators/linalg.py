@@ -102,7 +102,7 @@ def truncated_svd(entries: DataFrame, k: int, block: int | None = None, max_iter
         if previous is not None and np.max(np.abs(s - previous)) <= tol * max(float(s[0]), 1e-300):
             break
         if step == max_iter:
-            break
+            raise RuntimeError(f"the singular values still changed after {max_iter} steps")
         previous = s
         mz = _orthonormaliser(g)
         zq = z.select("id", _times(F.col("v"), mz).alias("v"))
