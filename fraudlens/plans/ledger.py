@@ -15,7 +15,7 @@ from fraudlens.functions.columns import quarter_of
 from fraudlens.operators import clean, marts
 from fraudlens.plans import common
 from fraudlens.sources import capture, sinks
-from fraudlens.sources.tables import Lake
+from fraudlens.sources.tables import Lake, table_path
 
 CLEAN_TX_PARTITIONS = ("booking_date", "issuer_country")
 
@@ -29,7 +29,7 @@ def _land(spark: SparkSession, root: str, kind: str, hour, lake: str | None) ->
         hour = capture.latest_hour(lk.capture_messages, hub)
     rows = capture.land_hour(lk.capture_messages, kind, hour)
     if lake:
-        sinks.append_table(rows, f"{lake}/raw_{kind}", ["ingest_date"])
+        sinks.append_table(rows, table_path(lake, f"raw_{kind}"), ["ingest_date"])
     return rows
 
 

@@ -82,3 +82,16 @@ def test_a_missing_artefact_alone_names_its_step(spark):
                                   "alert_id string, classification string, plan array<string>, visited array<string>, artefacts array<string>, retries int")
     row = cases.case_gaps(state).first()
     assert (row["verdict"], row["next_step"], row["missing"], row["artefact_gaps"]) == ("replan", steps[0], [], [steps[0]])
+
+
+def test_a_landed_hour_feeds_the_daily_refresh(spark, small, scratch):
+    lake = f"{scratch}/lake"
+    ledger.land_tx_events(spark, small, lake=lake)
+    ledger.land_decision_events(spark, small, lake=lake)
+    ledger.land_case_events(spark, small, lake=lake)
+    for lookup in ("fx_rates", "issuer_bins"):
+        spark.read.parquet(f"{small}/{lookup}.parquet").write.parquet(f"{lake}/{lookup}.parquet")
+    counts = [sorted(map(tuple, ledger.refresh_day(spark, lake, lake=f"{scratch}/marts").collect())) for _ in range(2)]
+    assert counts[0] == counts[1]
+    assert {name: rows for name, _, rows in counts[0]}["clean_transactions"] > 0
+    assert spark.read.parquet(f"{scratch}/marts/daily_kpis").count() > 0
