@@ -136,7 +136,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     letters the model doesn't know gives the most frequent language. Equal scores go to the
     more frequent language. Existing columns of these names are replaced; all others and all rows stay.
     """
-    small_batches(docs.sparkSession)
+    small_batches(docs.sparkSession, megabytes=1)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the constants above
 
     @F.arrow_udf("struct<lang_pred: string, lang_score: double>")

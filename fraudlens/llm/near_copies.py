@@ -31,7 +31,7 @@ from fraudlens.session import cut_lineage, fresh_path
 SIMILARITY = 75
 #: Shingles are counted in blocks of about this many. One that fewer than ``REPEATS`` documents of
 #: every block share counts as rare. The order knows this many of the most frequent others.
-BLOCK, REPEATS, FREQUENT = 4_000_000, 3, 500_000
+BLOCK, REPEATS, FREQUENT = 2_000_000, 3, 500_000
 #: Greatest L, and the cost of comparing two sets, in candidates looked up.
 MOST_MATCHES, COMPARISON = 4, 8
 #: Sets that each one is compared with before the rest of the pairs are sought.
@@ -202,7 +202,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     Rows without a ``doc_id`` link nothing and have a null component. Other columns are not read.
     """
     spark = docs.sparkSession
-    small_batches(spark)
+    small_batches(spark, megabytes=1)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     path = fresh_path(spark, "shingle-survey")
     _survey(docs).write.parquet(path)

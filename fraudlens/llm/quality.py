@@ -171,7 +171,7 @@ def fit(docs: DataFrame, labels: DataFrame, docs_per_class: int = TRAINING_DOCS)
     their id; weights restore the classes' true shares. Labels other than 0 and 1, null ids and
     null texts are left out. The features of this bounded sample are fitted on the driver.
     """
-    small_batches(docs.sparkSession)
+    small_batches(docs.sparkSession, megabytes=1)
     labels = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality").distinct()
     sizes = {r["quality"]: r["count"] for r in labels.groupBy("quality").count().collect()}
     if not sizes:
@@ -200,7 +200,7 @@ def score(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     Null and empty texts are scored like any other, from features that are all 0. An existing
     column of that name is replaced; all other columns and all rows stay.
     """
-    small_batches(docs.sparkSession)
+    small_batches(docs.sparkSession, megabytes=1)
 
     @F.arrow_udf("double")
     def predict(texts: pa.Array) -> pa.Array:
