@@ -123,7 +123,8 @@ class _Stream:
         return out
 
 
-def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int = 1) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int = 1,
+         remembered: int = 800_000) -> DataFrame:
     """Pieces of the documents' tokens (``text``, then ``end_id``), placed in sequences.
 
     Returns ``doc_id``, ``start`` (tokens of the document before the piece), ``token_ids``
@@ -134,13 +135,14 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int =
     Documents keep their order in the input's partitions, so nothing is shuffled. The last
     tokens of a partition are cut to lengths that are powers of two, which need no padding.
     A null or empty text is a document of the end id alone. Repeated rows are packed each by
-    itself. An empty table gives no pieces. Other columns are not read.
+    itself. An empty table gives no pieces. Other columns are not read. ``remembered`` bounds
+    the words whose ids a worker keeps: fewer take less memory and more time.
     """
-    small_batches(docs.sparkSession)
+    small_batches(docs.sparkSession, megabytes=1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = _Stream(_sentence_ends(tokenizer_path), window, TaskContext.get().partitionId() << 36)
-        cache, end, waiting = library_cache(tokenizer_path), end_id.to_bytes(4, "little"), 0
+        cache, end, waiting = library_cache(tokenizer_path, remembered), end_id.to_bytes(4, "little"), 0
         for batch in batches:
             for doc_id, ids in zip(batch.column(0).to_pylist(), cache.ids(batch.column(1).to_pylist())):
                 stream.docs.append((doc_id, np.frombuffer(ids + end, "<u4"), 0))

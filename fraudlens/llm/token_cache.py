@@ -75,10 +75,11 @@ def _byte_letters() -> dict[int, str]:
 
 
 @lru_cache(maxsize=4)
-def library_cache(path: str) -> ChunkCache:
+def library_cache(path: str, limit: int = 800_000) -> ChunkCache:
     """A cache over the tokenizer file ``path`` of the tokenizers library; one per worker.
 
-    Strings of special tokens in a text are encoded as ordinary text.
+    It remembers about ``limit`` chunks, at 200 bytes or so each. Strings of special tokens in
+    a text are encoded as ordinary text.
     """
     tokenizer = Tokenizer.from_file(path)
     with open(path, encoding="utf-8") as file:
@@ -94,7 +95,7 @@ def library_cache(path: str) -> ChunkCache:
         return array("I", [t.id for t in tokenise(word)]).tobytes()
 
     def encode(chunks: list[str]) -> list[bytes]:
-        if len(known) > 500_000:
+        if len(known) > limit // 2:
             known.clear()
         out = []
         for chunk in chunks:
@@ -113,4 +114,4 @@ def library_cache(path: str) -> ChunkCache:
             out.append(ids)
         return out
 
-    return ChunkCache(encode)
+    return ChunkCache(encode, limit)
