@@ -34,8 +34,11 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Tokenise what is left and pack it into sequences of 2,048 tokens."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Tokenise what is left and pack it into sequences of 2,048 tokens.
+
+    Executors still hold what the stages before took, so workers remember fewer words here.
+    """
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), remembered=150_000)
 
 
 STAGES = [
