@@ -7,6 +7,7 @@ bins, so the model is a handful of tables and a score is a sum of looked-up valu
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
@@ -57,13 +58,13 @@ def text_features(texts: list[str | None]) -> np.ndarray:
         words = (text or "").split()
         if not words:
             continue
-        different = set(words)
+        different = Counter(words)
         lines = [x for x in text.split("\n") if x.strip()]
         sample = sum(not w.strip(".,;:!?").isalnum() for w in different)
         out[n, 11:] = (len(text) / len(words), len(different) / len(words), sample / len(different),
                        1 - len(set(lines)) / max(len(lines), 1),
                        len(words) / (1 + counts[n, _CLASSES.index("end")]),
-                       words.count(max(words[:50], key=words[:50].count)) / len(words))
+                       max(different.values()) / len(words))
     return out
 
 

@@ -57,6 +57,12 @@ def test_pair_tables_learn_what_single_features_cannot():
     assert accuracy(model) > accuracy(quality.AdditiveModel(model.base, model.edges, model.tables)) + 0.25
 
 
+def test_the_most_frequent_word_may_start_late():
+    late = " ".join([*(f"w{n}" for n in range(60)), *["again"] * 40])
+    features = quality.text_features([late, late[::-1]])
+    assert features[:, quality.FEATURES.index("most_frequent_word")].tolist() == [0.4, 0.4]
+
+
 def test_quality_scores_odd_rows(spark):
     texts = ["", None, "fine words here.", "x" * 200_000, "fine words here."]
     features = quality.text_features(texts)
