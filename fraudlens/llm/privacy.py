@@ -1,8 +1,8 @@
 """Removing personal data, and the words around it that would give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their form. Each value is a
-protected entity. A corpus can reveal one even where it is masked: if a word occurs mostly next to
-one entity, whoever reads the word learns the entity. The pointwise mutual information of word and
+protected entity. A corpus can reveal one even where it is masked: if a word occurs mostly in
+documents with one entity, whoever reads the word learns the entity. The pointwise mutual information of word and
 entity measures how much, against the entity's own information content. Words over a threshold are
 generalised, and words that occur nowhere else are removed.
 """
@@ -29,9 +29,7 @@ TERM = "term"
 #: What every text with personal data has in it. One cheap look spares most texts the patterns above.
 _HINT = r"@[A-Za-z0-9-]|\+[0-9]|[0-9](?:[\x20.-]?[0-9]){3}"
 
-#: Characters on each side of an entity whose words count as its context.
-CONTEXT = 60
-#: Different contexts in which a word must meet an entity before their relation counts as known, and
+#: Different documents in which a word must meet an entity before their relation counts as known, and
 #: the share of the entity's information from which on a word discloses it.
 SUPPORT, DISCLOSURE = 3, 0.8
 
@@ -90,31 +88,48 @@ def _entities() -> Column:
     return F.concat(*map(_column, KINDS))
 
 
+def _replaced(spans: Column) -> Column:
+    """``text`` with the ``mark`` of each span in its place. Where spans overlap, the first one's mark stands for all."""
+    state = "struct<at: int, out: string>"
+
+    def step(done: Column, s: Column) -> Column:
+        added = F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, s["start"] - done["at"]), s["mark"])
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
+                        F.when(s["start"] >= done["at"], added).otherwise(done["out"]).alias("out")).cast(state)
+
+    return F.aggregate(F.sort_array(spans), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")).cast(state), step,
+                       lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.char_length("text"))))
+
+
 def disclosing_terms(docs: DataFrame, found: DataFrame, support: int = SUPPORT, disclosure: float = DISCLOSURE) -> DataFrame:
     """``entity``, ``term`` and ``share``: the words that reveal a protected entity, from counts over all ``docs``.
 
     ``found`` are those of ``docs`` that can hold personal data, with its spans. ``share`` is the mutual information
     of word and entity in parts of the entity's information content; at 1 the word occurs nowhere
-    else. Copies of a passage are one context. Words have three letters at least.
+    else. A word meets an entity wherever both stand in one document. Words have three letters at least;
+    those inside personal data don't count, as they are masked with it.
     """
-    text = F.col("text")
-    spans = found.select("doc_id", "text", F.explode(_entities()).alias("span"))
-    before = F.substring(text, F.greatest(F.col("span.start") - CONTEXT, F.lit(0)) + 1, F.least(F.col("span.start"), F.lit(CONTEXT)))
-    context = F.concat_ws(" ", F.regexp_replace(before, r"^\S*\s", ""),
-                          F.regexp_replace(F.substring(text, F.col("span.end") + 1, F.lit(CONTEXT)), r"\s\S*$", ""))
-    contexts = spans.select(F.xxhash64("doc_id", "text").alias("doc"), F.col("span.value").alias("entity"), F.lower(context).alias("context"))
-
     def words(column: Column) -> Column:
-        return F.explode(F.array_distinct(F.regexp_extract_all(column, F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("term")
-
-    known = (contexts.select("doc", "entity", "context", words(F.col("context"))).groupBy("entity", "term")
-             .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc").alias("both"))
-             .where(F.col("contexts") >= support))
-    with_term = docs.select(words(F.lower("text"))).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    with_entity = contexts.groupBy("entity").agg(F.count_distinct("doc").alias("with_entity"))
+        return F.array_distinct(F.regexp_extract_all(F.lower(column), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("terms")
+
+    gaps = F.transform(_entities(), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(" ").alias("mark")))
+    found = found.select(F.xxhash64("doc_id", "text").alias("doc"), F.array_distinct(_entities()["value"]).alias("entities"),
+                         words(_replaced(gaps)))
+    named = found.select("doc", F.explode("entities").alias("entity"))
+    # A pair is in no more documents than its entity, so rarer entities need no pairs.
+    with_entity = (named.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"), F.count_distinct("doc").alias("docs"))
+                   .where(F.col("docs") >= support).drop("docs"))
+    frequent = named.join(with_entity, "entity").groupBy("doc").agg(F.collect_set("entity").alias("frequent"))
+    known = (found.where(F.size("entities") > 0).select("doc", "terms").join(frequent, "doc")
+             .select("doc", "frequent", F.explode("terms").alias("term")).select("doc", "term", F.explode("frequent").alias("entity"))
+             .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"), F.count_distinct("doc").alias("docs"))
+             .where(F.col("docs") >= support))
+    terms = docs.where(~_may_hold()).select(words(F.col("text"))).union(found.select("terms"))
+    with_term = terms.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     total = docs.agg(F.count(F.lit(1)).alias("total"))
     counts = known.join(with_entity, "entity").join(with_term, "term").crossJoin(F.broadcast(total))
-    share = 1 + F.log(F.least(F.col("both") / F.col("with_term"), F.lit(1.0))) / F.log(F.col("total") / F.col("with_entity"))
+    # An entity of every document carries no information, so no word discloses it.
+    share = 1 + F.try_divide(F.log(F.col("both") / F.col("with_term")), F.log(F.col("total") / F.col("with_entity")))
     return counts.select("entity", "term", share.alias("share")).where(F.col("share") >= disclosure)
 
 
@@ -122,7 +137,8 @@ def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with the spans of each kind, ``term_spans``, and ``sanitised``, the text without them.
 
     Personal data and disclosing words are replaced by their kind in brackets; words that occur only with
-    an entity of the document are removed. Where spans overlap, the first one's mark stands for all.
+    an entity of the document are removed. Such words inside personal data are masked with it. Where spans
+    overlap, the first one's mark stands for all.
     A document without personal data keeps its text as it is. A null text counts as empty in
     the spans and stays null. Repeated rows are treated alike. Columns of these names are replaced.
     """
@@ -138,23 +154,16 @@ def sanitise(docs: DataFrame) -> DataFrame:
     joined = found.join(revealed, "_key", "left")
     # Terms are letters alone, so they stand for themselves in a pattern.
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))
-    joined = joined.withColumn(_column(TERM), F.when(F.col("_terms").isNull(), none).otherwise(_matches(F.col("text"), pattern)))
+    apart = lambda s: ~F.exists(_entities(), lambda e: (e["start"] < s["end"]) & (s["start"] < e["end"]))
+    joined = joined.withColumn(_column(TERM), F.when(F.col("_terms").isNull(), none).otherwise(
+        F.filter(_matches(F.col("text"), pattern), apart)))
 
     def marked(kind: str) -> Column:
         mark = F.lit(f"[{kind.upper()}]")
         return F.transform(_column(kind), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.when(
             F.array_contains("_only", F.lower(s["value"])), "").otherwise(mark).alias("mark")))
 
-    state = "struct<at: int, out: string>"
-
-    def step(done: Column, s: Column) -> Column:
-        added = F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, s["start"] - done["at"]), s["mark"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= done["at"], added).otherwise(done["out"]).alias("out")).cast(state)
-
-    text = F.aggregate(F.sort_array(F.concat(*map(marked, (*KINDS, TERM)))), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")).cast(state),
-                       step, lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.char_length("text"))))
-    return clean.unionByName(joined.withColumn("sanitised", text).drop("_key", "_terms", "_only"))
+    return clean.unionByName(joined.withColumn("sanitised", _replaced(F.concat(*map(marked, (*KINDS, TERM))))).drop("_key", "_terms", "_only"))
 
 
 def _listed(*kinds: str) -> Column:

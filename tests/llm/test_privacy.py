@@ -52,5 +52,18 @@ def test_disclosing_words_go_and_clean_texts_stay(spark):
     assert all(texts[n] == t for n, t in rows if n >= 100)
 
 
+def test_words_far_from_an_entity_or_in_a_repeated_passage_disclose_it(spark):
+    # Made up: neither these people nor their address and number exist.
+    filler = "the desk or call thanks " * 20
+    passage = f"{filler}ask Quillon at +1 (988) 555-2411 {filler}"
+    rows = [(n, f"Zebulon {filler}zebulon@desk.example") for n in range(12)] + [(20 + n, passage) for n in range(12)]
+    rows += [(100 + n, "ask at the desk or call thanks") for n in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r["doc_id"]: r["text"] for r in privacy.replace_personal_data(docs.union(docs)).collect()}
+    assert texts[0] == f" {filler}[EMAIL]"
+    assert texts[20] == f"{filler}ask  at [PHONE] {filler}"
+    assert all(texts[n] == t for n, t in rows if n >= 100)
+
+
 def test_no_documents(spark):
     assert privacy.sanitise(spark.createDataFrame([], "doc_id long, text string")).count() == 0
