@@ -49,24 +49,24 @@ class LanguageModel:
                 return self.scores[rows].mean(0)
         return np.zeros(len(self.languages), np.float32)
 
-    def predictor(self) -> Callable[[list[str | None]], tuple[list[str], list[float]]]:
-        """A function from texts to languages and scores that remembers what it has scored."""
+    def predictor(self) -> Callable[[list[str | None]], tuple[list[str], list[float], list[float]]]:
+        """A function from texts to languages, scores and shares of known letters that remembers what it has scored."""
         rows: dict[str, int] = {}
-        evidence = np.zeros((1024, len(self.languages) + 1), np.float32)
+        evidence = np.zeros((1024, len(self.languages) + 2), np.float32)
 
         def add(chunk: str) -> None:
-            """Evidence of the text between two white spaces; the last column counts its words."""
+            """Evidence of the text between two white spaces; the last columns count its known letters and all its letters."""
             nonlocal evidence
             row = len(rows)
             if row == len(evidence):
                 evidence = np.concatenate([evidence, np.zeros_like(evidence)])
             words = _LETTERS(chunk.lower())
-            evidence[row, :-1] = sum(map(self.word, words), np.zeros(len(self.languages), np.float32))
-            evidence[row, -1] = len(words)
+            evidence[row, :-2] = sum(map(self.word, words), np.zeros(len(self.languages), np.float32))
+            evidence[row, -2:] = sum(letter in self.ngrams for word in words for letter in word), sum(map(len, words))
             rows[chunk] = row
 
-        def predict(texts: list[str | None]) -> tuple[list[str], list[float]]:
-            names, scores = [], []
+        def predict(texts: list[str | None]) -> tuple[list[str], list[float], list[float]]:
+            names, scores, known = [], [], []
             for text in texts:
                 chunks = (text or "").split()
                 if len(rows) > _REMEMBERED:
@@ -74,16 +74,17 @@ class LanguageModel:
                 for chunk in set(chunks).difference(rows):
                     add(chunk)
                 total = evidence[list(map(rows.__getitem__, chunks))].sum(0, dtype=np.float64)
+                known.append(float(total[-2] / max(total[-1], 1)))
                 if not total[-1]:
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                log_odds = total[:-1] + self.prior
+                log_odds = total[:-2] + self.prior
                 odds = np.exp(log_odds - log_odds.max())
                 best = int(odds.argmax())
                 names.append(self.languages[best])
                 scores.append(float(odds[best] / odds.sum()))
-            return names, scores
+            return names, scores, known
 
         return predict
 
@@ -106,7 +107,8 @@ def fit(labelled: DataFrame, docs_per_language: int = TRAINING_DOCS) -> Language
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
     grams = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(LONGEST_NGRAM)), lambda size: F.transform(
         F.sequence(F.lit(1), F.greatest(F.length(padded) - size + 1, F.lit(1))), lambda at: F.substring(padded, at, size))))
-    ngrams = (words.select("lang", "n", F.explode(grams).alias("word")).groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    # The blank alone is no letter and stands in every word, so it tells nothing.
+    ngrams = (words.select("lang", "n", F.explode(grams).alias("word")).where(F.col("word") != " ").groupBy("lang", "word").agg(F.sum("n").alias("n")))
 
     def top(counts: DataFrame, kind: str, keep: int, *by: str) -> DataFrame:
         group = Window.partitionBy("lang", *by)
@@ -130,26 +132,26 @@ def fit(labelled: DataFrame, docs_per_language: int = TRAINING_DOCS) -> Language
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``lang_score``, the posterior probability of that language.
+    """``docs`` with ``lang_pred``, ``lang_score``, the posterior probability of that language, and ``lang_known``,
+    the share of the text's letters that the model has learned.
 
-    Every whole ``text`` is scored. A text that is null or has no letter gives ``und`` and 0. One whose
+    Every whole ``text`` is scored. A text that is null or has no letter gives ``und``, 0 and 0. One whose
     letters the model doesn't know gives the most frequent language. Equal scores go to the
     more frequent language. Existing columns of these names are replaced; all others and all rows stay.
     """
     small_batches(docs.sparkSession, megabytes=1)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the constants above
 
-    @F.arrow_udf("struct<lang_pred: string, lang_score: double>")
+    @F.arrow_udf("struct<lang_pred: string, lang_score: double, lang_known: double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         predictor = shared.value.predictor()
         for texts in batches:
-            names, scores = predictor(texts.to_pylist())
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             ["lang_pred", "lang_score"])
+            names, scores, known = predictor(texts.to_pylist())
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64()),
+                                              pa.array(known, pa.float64())], ["lang_pred", "lang_score", "lang_known"])
 
     found = docs.withColumn("_language", predict.asNondeterministic()("text"))
-    return found.withColumns({"lang_pred": F.col("_language.lang_pred"),
-                              "lang_score": F.col("_language.lang_score")}).drop("_language")
+    return found.withColumns({name: F.col(f"_language.{name}") for name in ("lang_pred", "lang_score", "lang_known")}).drop("_language")
 
 
 def fit_training_fold(docs: DataFrame) -> LanguageModel:
@@ -164,7 +166,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
                         F.col("lang_score").alias("score"))
 
 
-def keep_identified(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
-    """The documents whose language can be told, with the columns they came with."""
+def keep_identified(docs: DataFrame, least_score: float = 0.3, least_known: float = 0.5) -> DataFrame:
+    """The documents whose language can be told, with the columns they came with.
+
+    Some language always scores best, so texts mostly in letters that no language of ``docs`` uses are told by ``least_known``.
+    """
     found = identify(docs, fit_training_fold(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= least_score)).select(docs.columns)
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= least_score)
+                       & (F.col("lang_known") >= least_known)).select(docs.columns)

@@ -35,6 +35,15 @@ def test_unseen_words_fall_back_to_ngrams(spark):
     assert language.identify(docs.limit(0), model).count() == 0
 
 
+def test_texts_in_unlearned_letters_go_and_short_ones_stay(spark):
+    rows = [(n, "the thing that thinks", "en") for n in range(40)] + [(50 + n, "que quiero querer", "es") for n in range(20)]
+    odd = {100: "привет " * 100, 101: "привет", 102: "γειά σου the", 103: "thing", 104: "quiet", 105: "que, привет: quiero querer"}
+    docs = spark.createDataFrame(rows + [(n, t, None) for n, t in odd.items()], "doc_id long, text string, lang string")
+    kept = language.keep_identified(docs)
+    assert kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == {n for n, *_ in rows} | {103, 104, 105}
+
+
 def test_language_needs_labels(spark):
     with pytest.raises(ValueError):
         language.fit(spark.createDataFrame([(1, "a", None)], "doc_id long, text string, lang string"))
