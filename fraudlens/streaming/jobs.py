@@ -281,6 +281,18 @@ def _counter_state_fn(keep_seconds: int = 3600):
     return fold
 
 
+def _late_counters(late: DataFrame, payments: DataFrame) -> DataFrame:
+    """``late`` with the counters that card state would have given: earlier payments of the card, arrived no later."""
+    earlier = payments.select("card_id", F.col("event_ts").alias("_event"), F.col("arrival_ts").alias("_arrival"),
+                              F.col("amount_eur").cast("double").alias("_amount"), F.col("recorded_decline").cast("long").alias("_declined"))
+    totals = (late.select("transaction_id", "card_id", "event_ts", "arrival_ts").join(earlier, "card_id")
+              .where((F.col("_event") >= F.col("event_ts") - F.expr("INTERVAL 1 HOUR")) & (F.col("_event") < F.col("event_ts"))
+                     & (F.col("_arrival") <= F.col("arrival_ts")))
+              .groupBy("transaction_id").agg(F.sum("_amount").alias("amount_1h"), F.count(F.lit(1)).alias("count_1h"),
+                                             F.sum("_declined").alias("declined_1h")))
+    return late.join(totals, "transaction_id", "left").fillna({"amount_1h": 0.0, "count_1h": 0, "declined_1h": 0})
+
+
 def stream_decisions(spark: SparkSession, root: str, slices: int = 8, model_version: str = "rules-1",
                      source: DataFrame | None = None, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Continuous scoring of arriving requests: decisions, DECLINE alerts and enforcement actions.
@@ -288,18 +300,24 @@ def stream_decisions(spark: SparkSession, root: str, slices: int = 8, model_vers
     Card counters come from per-card state and count only earlier payments of the card
     that arrived no later than the one being scored. A first query drops repeated requests
     of a transaction, whatever card they name, and this one reads what it wrote.
+    Both pass over payments more than three hours late, so all valid requests are also kept as they
+    arrived, and those still without a decision are scored from there at the end of each run.
     Profiles and recorded decisions are static tables joined per batch.
     """
     lk = Lake(spark, root)
     out_root, checkpoint = sink or fresh_path(spark, "stream-decisions"), checkpoint or fresh_path(spark, "stream-decisions-ckpt")
     first = clean.validate_requests(_requests(spark, root, source, slices)).where("valid").select(*clean.REQUEST_COLUMNS)
-    stream_dedup(spark, root, source=first, sink=f"{out_root}/requests", checkpoint=f"{checkpoint}/requests")
+    run_to_end(first.writeStream.format("parquet").option("path", f"{out_root}/arrived").outputMode("append"), f"{checkpoint}/arrived")
+    stream_dedup(spark, root, ttl_seconds=3 * 3600, source=first, sink=f"{out_root}/requests", checkpoint=f"{checkpoint}/requests")
     stream = spark.readStream.schema(first.schema).parquet(f"{out_root}/requests").withWatermark("event_ts", "3 hours")
     valid = clean.validate_requests(stream).where("valid").drop("errors", "valid")
-    priced = scoring.payments_in_eur(valid, lk.fx_rates)
     declines = scoring.recorded_declines(lk.raw_decisions)
-    priced = priced.join(declines, "transaction_id", "left").withColumn(
-        "recorded_decline", F.coalesce("recorded_decline", F.lit(False)))
+
+    def with_price(payments: DataFrame) -> DataFrame:
+        return scoring.payments_in_eur(payments, lk.fx_rates).join(declines, "transaction_id", "left").withColumn(
+            "recorded_decline", F.coalesce("recorded_decline", F.lit(False)))
+
+    priced = with_price(valid)
     out_schema = T.StructType(priced.schema.fields + [
         T.StructField("amount_1h", T.DoubleType()), T.StructField("count_1h", T.LongType()),
         T.StructField("declined_1h", T.LongType())])
@@ -310,8 +328,6 @@ def stream_decisions(spark: SparkSession, root: str, slices: int = 8, model_vers
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         scored = scoring.score(scoring.enrich(batch.drop("recorded_decline"), cards, merchants), model_version)
         scored = scored.persist()
-        scored.select(*scoring.SCORE_COLUMNS).write.mode("overwrite").parquet(
-            f"{out_root}/decisions/batch={batch_id}")
         alerts = scoring.route_alerts(scored)
         alerts.write.mode("overwrite").parquet(f"{out_root}/alerts/batch={batch_id}")
         as_alerts = scored.where(F.col("decision") == "DECLINE").select(
@@ -319,7 +335,16 @@ def stream_decisions(spark: SparkSession, root: str, slices: int = 8, model_vers
             F.create_map(F.lit("decision"), F.col("decision")).alias("raw"), F.col("arrival_ts").alias("received_at"))
         scoring.enforcement_actions(as_alerts).write.mode("overwrite").parquet(
             f"{out_root}/enforcement/batch={batch_id}")
+        # Last, as a payment with a decision is done with.
+        scored.select(*scoring.SCORE_COLUMNS).write.mode("overwrite").parquet(
+            f"{out_root}/decisions/batch={batch_id}")
         scored.unpersist()
 
     run_to_end(counted.writeStream.foreachBatch(write_batch), f"{checkpoint}/decisions")
+    decided = spark.read.parquet(f"{out_root}/decisions")
+    payments = with_price(clean.first_arrival(spark.read.schema(first.schema).parquet(f"{out_root}/arrived")))
+    late = payments.join(decided.select("transaction_id"), "transaction_id", "left_anti")
+    if not late.isEmpty():
+        # Batches of late payments count down from -1, apart from those of the stream.
+        write_batch(_late_counters(late, payments), min(decided.agg(F.min("batch")).first()[0] or 0, 0) - 1)
     return spark.read.parquet(f"{out_root}/decisions").drop("batch")

@@ -27,6 +27,21 @@ def test_one_decision_per_transaction(spark, data_dir):
     assert found.count() == found.select("transaction_id").distinct().count() == want
 
 
+def test_payments_hours_late_are_decided_once(spark, small, scratch):
+    requests = clean.scoring_payments(spark.read.parquet(f"{small}/payment_requests.parquet")).select(*clean.REQUEST_COLUMNS)
+    ids = [r[0] for r in requests.select("transaction_id").orderBy("transaction_id").limit(4).collect()]
+    # One file and micro-batch each; the last payment comes twelve hours late, and then once more.
+    times = [(0, "08:00", "08:00"), (1, "20:00", "20:00"), (2, "20:10", "20:10"), (3, "08:30", "20:20"), (3, "08:30", "20:30")]
+    for n, event, arrival in times:
+        row = requests.where(F.col("transaction_id") == ids[n]).withColumns({
+            name: F.lit(f"2025-03-01 {at}:00").cast(requests.schema[name].dataType) for name, at in (("event_ts", event), ("arrival_ts", arrival))})
+        row.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    for _ in range(2):  # the second time, nothing new has come
+        source = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+        found = jobs.stream_decisions(spark, small, source=source, sink=f"{scratch}/out", checkpoint=f"{scratch}/state")
+        assert sorted(r["transaction_id"] for r in found.collect()) == ids
+
+
 def test_a_stopped_job_resumes(spark, small, scratch):
     requests = spark.read.parquet(f"{small}/payment_requests.parquet").select(*clean.REQUEST_COLUMNS)
     halves = requests.withColumn("late", F.pmod(F.xxhash64("transaction_id"), F.lit(2)))
