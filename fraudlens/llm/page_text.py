@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.llm.corpus import read, small_batches
+from fraudlens.session import fresh_path
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))?+)*+(?:>|\Z)"""
 #: Comments, elements whose content is no markup, tags, declarations, and text. What is left open ends with the page.
@@ -294,18 +295,18 @@ def _content(wrapper: str) -> dict[str, str]:
     return json.loads(wrapper)
 
 
-def extract_text(pages: DataFrame, salts: int = 16) -> DataFrame:
+def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` with ``text``, the main text of their whole ``html``, by the wrappers of their hosts.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out, and nothing else.
     White space inside a block becomes one space, and blocks are joined by line breaks. Null or empty pages, and
     pages without any content, have an empty text. Rows and other columns stay as they are; a column already named ``text`` is replaced.
     """
+    spark = pages.sparkSession
     # Names that no column of the input has.
-    host, salt, content = (next(n for k in range(len(pages.columns) + 1) if (n := f"_{name}{k}") not in pages.columns)
-                           for name in ("host", "salt", "content"))
-    placed = pages.withColumns({host: F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/?#]*//(?:[^/?#@]*@)?([^/?#:]*)", 1)),
-                                salt: F.pmod(F.xxhash64("html"), F.lit(salts)).cast("int")})
+    host, busy, content, key = (next(n for k in range(len(pages.columns) + 1) if (n := f"_{name}{k}") not in pages.columns)
+                                for name in ("host", "busy", "content", "key"))
+    placed = pages.withColumn(host, F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/?#]*//(?:[^/?#@]*@)?([^/?#:]*)", 1)))
 
     @F.arrow_udf("string")
     def content_of(counts: pa.Array, wrappers: pa.Array) -> pa.Array:
@@ -315,11 +316,20 @@ def extract_text(pages: DataFrame, salts: int = 16) -> DataFrame:
     def text_of(texts: pa.Array, contents: pa.Array) -> pa.Array:
         return pa.array([extract(t or "", _content(c)) for t, c in zip(texts.to_pylist(), contents.to_pylist())], pa.string())
 
-    known = (infer_wrappers(placed.select(F.col(host).alias("host"), "html"), salts)
-             .select(F.col("host").alias(host), content_of("pages", "wrapper").alias(content))
-             # A copy for each salt, so that a busy host's pages are spread over tasks.
-             .withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
-    return placed.join(known, [host, salt]).withColumn("text", text_of("html", content)).drop(host, salt, content)
+    path = fresh_path(spark, "wrappers")
+    (infer_wrappers(placed.select(F.col(host).alias("host"), "html"))
+     .select("host", "pages", content_of("pages", "wrapper").alias("content")).write.parquet(path))
+    known = spark.read.parquet(path)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = known.agg(F.sum("pages")).first()[0] or 0
+    # Fewer hosts than parts can each hold more than one part's share of the pages, so these fit a broadcast.
+    # Their pages are spread evenly instead of meeting in the part of their host.
+    shared = F.col("pages") * parts > total
+    return (placed
+            .join(F.broadcast(known.where(shared).select(F.col("host").alias(host), F.col("content").alias(busy))), host, "left")
+            .withColumn(key, F.when(F.col(busy).isNull(), F.col(host)).otherwise(F.concat(F.lit(" "), F.monotonically_increasing_id())))
+            .join(known.where(~shared).select(F.col("host").alias(key), "content").withColumnRenamed("content", content), key, "left")
+            .withColumn("text", text_of("html", F.coalesce(busy, content))).drop(host, busy, content, key))
 
 
 def main_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -9,13 +9,13 @@ import re
 
 from fraudlens.llm import page_text
 
-SCHEMA = "page_id long, url string, html string, host string, _salt0 int"
+SCHEMA = "page_id long, url string, html string, host string, _host0 int"
 
 
 def texts(spark, pages: list[tuple[str, str]]) -> list[str]:
     rows = [(n, url, page, "h", n) for n, (url, page) in enumerate(pages)]
     found = page_text.extract_text(spark.createDataFrame(rows, SCHEMA))
-    assert found.columns == ["page_id", "url", "html", "host", "_salt0", "text"]
+    assert found.columns == ["page_id", "url", "html", "host", "_host0", "text"]
     return [r["text"] for r in sorted(found.collect(), key=lambda r: r["page_id"])]
 
 
