@@ -31,17 +31,17 @@ _SHORT = 32
 class BytePairs:
     """Encoder and decoder for the ranks of ``path`` (lines of a base64 token and its rank)."""
 
-    def __init__(self, path: str, pattern: str = BYTE_LEVEL_PATTERN):
+    def __init__(self, path: str):
         with open(path, "rb") as file:
             self.ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, file)}
         self.tokens = {r: t for t, r in self.ranks.items()}
-        self._pieces = regex.compile(pattern).findall
+        self.decimals = {r: str(r) for r in self.tokens}
+        self._pieces = regex.compile(BYTE_LEVEL_PATTERN).findall
         self._pairs = {self.ranks[t[:n]] << 32 | self.ranks[t[n:]]: r
                        for t, r in self.ranks.items() for n in range(1, len(t))
                        if t[:n] in self.ranks and t[n:] in self.ranks}
         self._keys = np.array(sorted(self._pairs), np.int64)
         self._values = np.array([self._pairs[k] for k in self._keys.tolist()], np.int64)
-        self._known: dict[bytes, bytes] = {}
         self._byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
 
     def decode(self, ids: list[int]) -> bytes:
@@ -49,11 +49,9 @@ class BytePairs:
 
     def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of each pre-token, as little-endian unsigned 32-bit integers."""
-        if len(self._known) > 500_000:
-            self._known.clear()
         out: dict[bytes, bytes] = {}
         by_width: dict[int, list[bytes]] = {}
-        for piece in set(pieces).difference(self._known):
+        for piece in set(pieces):
             if piece in self.ranks:
                 out[piece] = self.ranks[piece].to_bytes(4, "little")
             elif len(piece) > _SHORT:
@@ -63,14 +61,13 @@ class BytePairs:
         for width, group in by_width.items():
             for n in range(0, len(group), 20_000):
                 out.update(zip(group[n:n + 20_000], self._merge_short(group[n:n + 20_000], width)))
-        short = {p: ids for p, ids in out.items() if len(p) <= _SHORT}
-        self._known.update(short)
-        return [self._known[p] if p in self._known else out[p] for p in pieces]
+        return [out[p] for p in pieces]
 
     def encode_texts(self, texts: list[str]) -> list[bytes]:
-        pieces = [[p.encode("utf-8", "replace") for p in self._pieces(t)] for t in texts]
-        ids = iter(self.encode_pieces([p for own in pieces for p in own]))
-        return [b"".join([next(ids) for _ in own]) for own in pieces]
+        # A space and a word are one pre-token.
+        pieces = [[t] if t[:1] == " " and t[1:].isalpha() else self._pieces(t) for t in texts]
+        ids = iter(self.encode_pieces([p.encode("utf-8", "replace") for own in pieces for p in own]))
+        return [next(ids) if len(own) == 1 else b"".join([next(ids) for _ in own]) for own in pieces]
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Ranks of token pairs; ``_NONE`` where a token is missing or the pair has no rank."""
@@ -167,7 +164,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        return pa.array(_worker_codec(ranks_path)[1].ids(texts.to_pylist()), pa.binary())
+        return pa.array(_worker_codec(ranks_path)[1].ids(texts), pa.binary())
 
     return docs.withColumn("token_ids", ids("text"))
 
@@ -193,7 +190,8 @@ def token_digests(spark: SparkSession, root: str, ranks_path: str | None = None)
 
     @F.arrow_udf("string")
     def ids_sha256(ids: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(",".join(map(str, np.frombuffer(x, "<u4").tolist())).encode()).hexdigest()
+        decimal = _worker_codec(path)[0].decimals.__getitem__
+        return pa.array([hashlib.sha256(",".join(map(decimal, np.frombuffer(x, "<u4").tolist())).encode()).hexdigest()
                          for x in ids.to_pylist()])
 
     return tokens.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),

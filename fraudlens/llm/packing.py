@@ -144,7 +144,7 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int =
         stream = _Stream(_sentence_ends(tokenizer_path), window, TaskContext.get().partitionId() << 36)
         cache, end, waiting = library_cache(tokenizer_path, remembered), end_id.to_bytes(4, "little"), 0
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), cache.ids(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), cache.ids(batch.column(1))):
                 stream.docs.append((doc_id, np.frombuffer(ids + end, "<u4"), 0))
                 waiting += len(ids) // 4 + 1
                 if waiting >= STREAM_TOKENS:

@@ -125,7 +125,7 @@ def _tokens(docs: DataFrame, tokenizer_path: str, end_id: int, width: str) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, end = library_cache(tokenizer_path), end_id.to_bytes(4, "little")
         for batch in batches:
-            ids = [np.frombuffer(x + end, "<u4").astype(width).tobytes() for x in cache.ids(batch.column(1).to_pylist())]
+            ids = [np.frombuffer(x + end, "<u4").astype(width).tobytes() for x in cache.ids(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")

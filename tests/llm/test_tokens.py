@@ -6,6 +6,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -38,7 +39,7 @@ def docs(spark):
 def test_cache_gives_the_library_ids(path):
     cache = library_cache(path)
     for _ in range(2):  # the second time from memory
-        assert [np.frombuffer(x, "<u4").tolist() for x in cache.ids(TEXTS)] == library_ids(path)
+        assert [np.frombuffer(x, "<u4").tolist() for x in cache.ids(pa.array(TEXTS))] == library_ids(path)
 
 
 def test_byte_pairs_match_tiktoken_and_decode(spark, docs):
