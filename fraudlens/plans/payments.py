@@ -16,6 +16,7 @@ from fraudlens import config
 from fraudlens.operators import clean, features, scoring
 from fraudlens.plans import common
 from fraudlens.plans import ledger as ledger_sql
+from fraudlens.sources import capture
 from fraudlens.sources.tables import Lake
 
 
@@ -129,6 +130,22 @@ def velocity_features(spark: SparkSession, root: str, entity: str = "card") -> D
     return out.select("transaction_id", F.col(key).alias("entity_id"), "event_ts", *features.FEATURE_COLUMNS)
 
 
+def feature_events(spark: SparkSession, root: str) -> DataFrame:
+    """Velocity features of the card and merchant of every captured payment, for backfills and training.
+
+    The card's and the merchant's frames hold all events up to the payment's time, whenever their messages came.
+    """
+    events = capture.payment_events(capture.read_capture(Lake(spark, root).capture_messages, "payments"))
+    names = [c for c in features.FEATURE_COLUMNS if c != "unique_merchants_1h"]
+    card = features.velocity_features(events, "card_id")
+    merchant = features.velocity_features(events.select("transaction_id", "merchant_id", "amount", "event_ts"), "merchant_id",
+                                          with_unique_merchants=False)
+    return (card.select("transaction_id", "card_id", "merchant_id", "amount", "currency", "event_ts",
+                        *[F.col(c).alias(f"card_{c}") for c in features.FEATURE_COLUMNS])
+            .join(merchant.select("transaction_id", *[F.col(c).alias(f"merchant_{c}") for c in names]), "transaction_id")
+            .withColumn("schema_version", F.lit("v1")))
+
+
 def feature_snapshot(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Current velocity values per card and merchant entity at ``as_of`` (default: each entity's last event)."""
     fa = _first_arrived(Lake(spark, root))

@@ -1,4 +1,4 @@
-"""Streaming jobs: request dedup, card spend windows, velocity features and continuous scoring.
+"""Streaming jobs: request dedup, card spend windows and continuous scoring.
 
 Each job is a Structured Streaming query with its own checkpoint, so a restart
 resumes from the last committed micro-batch. Keyed state lives in Spark's state
@@ -20,10 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from fraudlens import config
 from fraudlens.operators import clean, scoring
 from fraudlens.session import fresh_path
-from fraudlens.sources import capture
 from fraudlens.sources.tables import Lake
 from fraudlens.streaming.replay import read_slices, run_to_end, stage_slices
 
@@ -109,137 +107,6 @@ def card_window_stream(spark: SparkSession, root: str, slices: int = 8, source:
     return spark.read.parquet(sink)
 
 
-# ---------------------------------------------------------------- velocity features
-
-FEATURE_STATE = "ts array<bigint>, amount array<double>, merchant array<string>, seen array<string>, seen_ts array<bigint>"
-HALF_SCHEMA = T.StructType([
-    T.StructField("transaction_id", T.StringType()), T.StructField("entity_type", T.StringType()),
-    T.StructField("card_id", T.StringType()), T.StructField("merchant_id", T.StringType()),
-    T.StructField("amount", T.DoubleType()), T.StructField("currency", T.StringType()),
-    T.StructField("event_ts", T.TimestampType()),
-    *[T.StructField(f"{k}_{n}", T.LongType() if k == "count" else T.DoubleType())
-      for n, _ in config.VELOCITY_SPANS for k in ("count", "amount")],
-    T.StructField("unique_merchants_1h", T.LongType()),
-])
-
-
-def _velocity_state_fn(ttl_seconds: int, keep_seconds: int):
-    spans = config.VELOCITY_SPANS
-
-    def fold(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(frames), ignore_index=True).sort_values(
-            ["enqueued_ts", "partition_id", "offset"], kind="stable")
-        if state.exists:
-            ts, amt, mer, seen, seen_ts = (list(x) for x in state.get)
-        else:
-            ts, amt, mer, seen, seen_ts = [], [], [], [], []
-        seen_at = dict(zip(seen, seen_ts))
-        rows = []
-        for r in pdf.itertuples(index=False):
-            t = int(pd.Timestamp(r.event_ts).value // 1000)
-            prev = seen_at.get(r.transaction_id)
-            if prev is not None and abs(t - prev) <= ttl_seconds * US:
-                continue
-            seen_at[r.transaction_id] = t
-            ts.append(t)
-            amt.append(float(r.amount))
-            mer.append(r.merchant_id)
-            out = {"transaction_id": r.transaction_id, "entity_type": r.entity_type, "card_id": r.card_id,
-                   "merchant_id": r.merchant_id, "amount": float(r.amount), "currency": r.currency,
-                   "event_ts": r.event_ts}
-            for name, span in spans:
-                inside = [i for i, x in enumerate(ts) if t - span * US <= x <= t]
-                out[f"count_{name}"] = len(inside)
-                out[f"amount_{name}"] = round(sum(amt[i] for i in inside), 4)
-                if name == "1h":
-                    out["unique_merchants_1h"] = len({mer[i] for i in inside})
-            rows.append(out)
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        keep = [i for i, x in enumerate(ts) if x >= wm_us - keep_seconds * US]
-        ts, amt, mer = [ts[i] for i in keep], [amt[i] for i in keep], [mer[i] for i in keep]
-        seen_at = {k: v for k, v in seen_at.items() if v >= wm_us - ttl_seconds * US}
-        state.update((ts, amt, mer, list(seen_at), list(seen_at.values())))
-        _set_timeout(state, (max(ts) // 1000 + keep_seconds * 1000) if ts else None)
-        if rows:
-            yield pd.DataFrame(rows, columns=[f.name for f in HALF_SCHEMA.fields])
-
-    return fold
-
-
-def velocity_stream(accepted: DataFrame, ttl_seconds: int = 3600, lateness: str = "3 hours") -> DataFrame:
-    """Per accepted event, card and merchant velocity values from keyed state (one stateful
-    operator over both keys: each event is exploded to its card key and its merchant key)."""
-    keyed = accepted.select("*", F.explode(F.array(
-        F.struct(F.lit("card").alias("entity_type"), F.concat(F.lit("card:"), F.col("card_id")).alias("entity_key")),
-        F.struct(F.lit("merchant").alias("entity_type"),
-                 F.concat(F.lit("merchant:"), F.col("merchant_id")).alias("entity_key")))).alias("_k"))
-    keyed = keyed.select("*", "_k.*").drop("_k")
-    longest = max(s for _, s in config.VELOCITY_SPANS)
-    return keyed.groupBy("entity_key").applyInPandasWithState(
-        _velocity_state_fn(ttl_seconds, longest), HALF_SCHEMA, FEATURE_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-
-FEATURE_COLUMNS = ["transaction_id", "card_id", "merchant_id", "amount", "currency", "event_ts"] + [
-    f"{side}_{k}_{n}" for side in ("card", "merchant") for n, _ in config.VELOCITY_SPANS for k in ("count", "amount")
-] + ["card_unique_merchants_1h"]
-
-
-def combine_halves(halves: DataFrame) -> DataFrame:
-    """One feature row per transaction from its card half and merchant half (both halves of
-    an event are produced in the same micro-batch)."""
-    def side(kind: str) -> DataFrame:
-        h = halves.where(F.col("entity_type") == kind)
-        cols = [F.col(f"{k}_{n}").alias(f"{kind}_{k}_{n}") for n, _ in config.VELOCITY_SPANS for k in ("count", "amount")]
-        extra = [F.col("unique_merchants_1h").alias("card_unique_merchants_1h")] if kind == "card" else []
-        base = ["card_id", "merchant_id", "amount", "currency", "event_ts"] if kind == "card" else []
-        return h.select("transaction_id", *base, *cols, *extra)
-
-    out = side("card").join(side("merchant"), "transaction_id")
-    return out.select(*FEATURE_COLUMNS[:6], *[c for c in FEATURE_COLUMNS[6:] if c.startswith("card_")],
-                      *[c for c in FEATURE_COLUMNS[6:] if c.startswith("merchant_")]).withColumn(
-        "schema_version", F.lit("v1"))
-
-
-def feature_stream(spark: SparkSession, root: str, slices: int = 8) -> DataFrame:
-    """Streaming velocity features per card and merchant for each new payment event.
-
-    Per micro-batch it writes the feature rows (Parquet and compact JSON) and upserts
-    the per-entity snapshot of the latest values; a second query over the same source
-    writes rejected messages with their reason as a side output.
-    """
-    cap = capture.read_capture(Lake(spark, root).capture_messages, "payments")
-    folder = stage_slices(cap, "enqueued_ts", slices, ["enqueued_ts"])
-    parsed = capture.parse_events(read_slices(spark, folder, cap.schema))
-    out_root = fresh_path(spark, "feature-stream")
-    accepted = parsed.where(F.col("reject_reason").isNull() | F.col("partition_id").isNull())
-    accepted = accepted.withColumn("event_ts", F.coalesce("event_ts", F.col("enqueued_ts")))
-    halves = velocity_stream(accepted.withWatermark("event_ts", "3 hours").where(F.col("transaction_id").isNotNull()))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = combine_halves(batch).persist()
-        rows.write.mode("overwrite").parquet(f"{out_root}/features/batch={batch_id}")
-        rows.select(F.to_json(F.struct(*rows.columns)).alias("value")).write.mode("overwrite").text(
-            f"{out_root}/json/batch={batch_id}")
-        latest = [c for c in rows.columns if c.startswith("card_") and c != "card_id"]
-        (rows.groupBy(F.concat(F.lit("card:"), F.col("card_id")).alias("entity_key"))
-         .agg(F.max_by(F.struct("event_ts", *latest), "event_ts").alias("v")).select("entity_key", "v.*")
-         .write.mode("overwrite").parquet(f"{out_root}/snapshot_updates/batch={batch_id}"))
-        rows.unpersist()
-
-    run_to_end(halves.writeStream.foreachBatch(write_batch), fresh_path(spark, "feature-stream-ckpt"))
-
-    def write_rejects(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("reject_reason").isNotNull() & F.col("partition_id").isNotNull()).write.mode(
-            "overwrite").parquet(f"{out_root}/rejected/batch={batch_id}")
-
-    run_to_end(parsed.writeStream.foreachBatch(write_rejects), fresh_path(spark, "feature-rejects-ckpt"))
-    return spark.read.parquet(f"{out_root}/features").drop("batch")
-
-
 # ---------------------------------------------------------------- continuous scoring
 
 COUNTER_STATE = "ts array<bigint>, amount array<double>, declined array<boolean>, seen array<string>"
