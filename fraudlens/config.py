@@ -109,3 +109,6 @@ CATEGORICAL_MODEL_INPUTS = (
 RETENTION_RAW_DAYS = 90
 RETENTION_FEATURE_DAYS = 90
 RETENTION_EDGE_DAYS = 365
+
+#: What a submitted fraud report names as its rules and its layout.
+REPORT_GUIDELINE, REPORT_SCHEMA_VERSION = "EBA/GL/2020/01", "1.2"

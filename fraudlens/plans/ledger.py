@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions.columns import quarter_of
 from fraudlens.operators import clean, marts
 from fraudlens.plans import common
+from fraudlens.session import fresh_path
 from fraudlens.sources import capture, sinks
 from fraudlens.sources.tables import Lake, table_path
 
@@ -266,7 +267,7 @@ def refresh_day(spark: SparkSession, root: str, date: dt.date | str | None = Non
     else:
         tx_all = common.clean_transactions_all(lk)
         dec_all = common.clean_decisions_all(lk)
-    facts = marts.payment_facts(tx_all, dec_all, cases).persist()
+    facts = marts.payment_facts(_of_quarter(tx_all, date), dec_all, cases).persist()
     quarter = spark.range(1).select(quarter_of(d).alias("q")).first()["q"]
     outputs = {
         "daily_kpis": marts.daily_kpis(facts.where(F.col("booking_date") == d)),
@@ -287,6 +288,56 @@ def refresh_day(spark: SparkSession, root: str, date: dt.date | str | None = Non
     return spark.createDataFrame(counts, "table_name string, slice string, row_count bigint")
 
 
+def capture_to_marts(spark: SparkSession, root: str, capture_path: str | None = None, capture_format: str = "parquet",
+                     date: dt.date | str | None = None, lake: str | None = None) -> DataFrame:
+    """From captured messages to the daily marts: land new hours, clean what has landed, and refresh the marts from the clean tables.
+
+    ``capture_path`` is read as ``capture_format``; the default is the capture table under ``root``, where the lookup tables are as well. With a
+    ``date``, only the slices of that booking date and its quarter are replaced. Hours that have landed before are passed over, and
+    messages delivered twice count once. Returns the daily figures of the whole mart.
+    """
+    lk, lake = Lake(spark, root), lake or fresh_path(spark, "ledger")
+    messages = spark.read.format(capture_format).load(capture_path or table_path(root, "capture_messages"))
+    for kind in capture.LANDING:
+        capture.land_new_hours(messages, kind, table_path(lake, f"raw_{kind}"))
+    raw = Lake(spark, lake)
+    clean_tables = {
+        "clean_transactions": (clean.clean_transactions(raw.raw_transactions, lk.fx_rates, lk.issuer_bins, date), "booking_date"),
+        "clean_decisions": (clean.clean_decisions(raw.raw_decisions, date), "decision_date"),
+        "clean_cases": (clean.clean_cases(raw.raw_cases), "case_date"),
+    }
+    for name, (rows, day) in clean_tables.items():
+        _write_slices(rows, f"{lake}/{name}", day, None if name == "clean_cases" else date)
+    decisions = spark.read.parquet(f"{lake}/clean_decisions")
+    facts_path = fresh_path(spark, "payment-facts")
+    _of_quarter(marts.payment_facts(spark.read.parquet(f"{lake}/clean_transactions"), decisions, spark.read.parquet(f"{lake}/clean_cases")),
+                date).write.parquet(facts_path)
+    facts = spark.read.parquet(facts_path)
+    quarter = None if date is None else common.scalar(spark.range(1).select(quarter_of(F.to_date(F.lit(str(date)))).alias("q")), "q")
+    _write_slices(marts.daily_kpis(facts), f"{lake}/daily_kpis", "booking_date", date)
+    _write_slices(marts.exemption_mix(facts), f"{lake}/exemption_mix", "booking_date", date)
+    _write_slices(marts.latency_percentiles(decisions), f"{lake}/latency_percentiles", "decision_date", date)
+    _write_slices(marts.regulatory_cube(facts, quarter), f"{lake}/fraud_cube", "quarter", quarter)
+    kpis = spark.read.parquet(f"{lake}/daily_kpis")
+    return kpis.select("booking_date", *[c for c in kpis.columns if c != "booking_date"])
+
+
+def _write_slices(df: DataFrame, path: str, column: str, value: dt.date | str | None) -> None:
+    """Replace the slice of one ``value``, or the whole table without one."""
+    if value is None:
+        sinks.write_partitioned(df.hint("rebalance", column), path, [column])  # few files per slice
+    else:
+        sinks.replace_slice(df, path, column, str(value))
+
+
+def _of_quarter(payments: DataFrame, date: dt.date | str | None) -> DataFrame:
+    """The payments booked in the quarter of ``date``, or all. The bounds are plain dates, so partitions are pruned."""
+    if date is None:
+        return payments
+    start = F.trunc(F.to_date(F.lit(str(date))), "quarter")
+    return payments.where((F.col("booking_date") >= start) & (F.col("booking_date") < F.add_months(start, 3)))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 CONVERT_CURRENCY_SQL = """

@@ -76,6 +76,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) ->
      .partitionBy(*partition_by).save(path))
 
 
+def replace_slices(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write ``df`` over those partitions that it has rows for, and leave all others."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format("text" if df.columns == [*partition_by, "document"] else "parquet")
+     .partitionBy(*partition_by).save(path))
+
+
 def write_documents(docs: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write the ``document`` text column, one folder per ``partition_by`` value (e.g. one JSON
     report per quarter and country), replacing the documents written before."""
