@@ -7,12 +7,12 @@ tells something, and one of unknown letters tells nothing.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,13 +20,15 @@ from fraudlens.llm.corpus import in_test_fold, read, small_batches
 
 #: Prediction for texts without any letter.
 UNDETERMINED = "und"
-#: Bounds of the model: documents learned from per language, languages (the most frequent
-#: ones), words and n-grams of each length kept per language, and the longest n-gram.
-TRAINING_DOCS, LANGUAGES, WORDS, NGRAMS, LONGEST_NGRAM = 3000, 200, 20_000, 5_000, 4
+#: Bounds of the model: documents learned from per language, words and n-grams of each length kept
+#: per language, and the longest n-gram.
+TRAINING_DOCS, WORDS, NGRAMS, LONGEST_NGRAM = 3000, 20_000, 5_000, 4
+#: Scores of a model, which is a table of words and n-grams by languages. With very many languages, each keeps shorter lists.
+CELLS = 32_000_000
 #: Chunks of text whose scores a worker remembers.
 _REMEMBERED = 300_000
 
-_LETTERS = re.compile(r"[^\W\d_]+").findall
+_LETTERS = regex.compile(r"\p{L}+").findall
 
 
 @dataclass
@@ -75,7 +77,7 @@ class LanguageModel:
                     add(chunk)
                 total = evidence[list(map(rows.__getitem__, chunks))].sum(0, dtype=np.float64)
                 known.append(float(total[-2] / max(total[-1], 1)))
-                if not total[-1]:
+                if not total[-1] or not self.languages:
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
@@ -92,13 +94,17 @@ class LanguageModel:
 def fit(labelled: DataFrame, docs_per_language: int = TRAINING_DOCS) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most about ``docs_per_language`` documents per language.
 
-    Rows without text or language are left out. The sample is taken by a hash of ``doc_id``.
-    Word and n-gram counts are aggregated in Spark; only the kept lists reach the driver.
+    Rows without text or language are left out; a table with no others raises ``ValueError``. A model of an empty table knows no
+    language and calls all texts ``und``.
+    The sample is taken by a hash of ``doc_id``. Word and n-gram counts are aggregated in Spark; only the kept lists reach the driver.
     """
+    given = labelled
     labelled = labelled.select("doc_id", "text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     if not sizes:
-        raise ValueError("no document has both a text and a language")
+        if not given.isEmpty():
+            raise ValueError("no document has both a text and a language")
+        return LanguageModel([], np.zeros(0), {}, {}, np.zeros((0, 0), np.float32))
     languages = [r["lang"] for r in sizes]
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, docs_per_language / r["count"]))])
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
@@ -116,7 +122,9 @@ def fit(labelled: DataFrame, docs_per_language: int = TRAINING_DOCS) -> Language
                   .withColumn("place", F.row_number().over(group.orderBy(F.desc("n"), "word"))))
         return ranked.where(F.col("place") <= keep).select(F.lit(kind).alias("kind"), "lang", "word", "n", "total")
 
-    rows = top(words, "word", WORDS).union(top(ngrams, "ngram", NGRAMS, "size")).toPandas()
+    room = max(CELLS // len(languages) ** 2, 2 * LONGEST_NGRAM)
+    rows = (top(words, "word", min(WORDS, room // 2))
+            .union(top(ngrams, "ngram", min(NGRAMS, room // (2 * LONGEST_NGRAM)), "size")).toPandas())
     column = {name: n for n, name in enumerate(languages)}
     known: dict[str, dict[str, int]] = {"word": {}, "ngram": {}}
     for kind, word in zip(rows["kind"], rows["word"]):
@@ -171,6 +179,7 @@ def keep_identified(docs: DataFrame, least_score: float = 0.3, least_known: floa
 
     Some language always scores best, so texts mostly in letters that no language of ``docs`` uses are told by ``least_known``.
     """
-    found = identify(docs, fit_training_fold(docs))
+    # Kept apart, so that a column named like a prediction stays what it was.
+    found = identify(docs.select("text", F.struct("*").alias("document")), fit_training_fold(docs))
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= least_score)
-                       & (F.col("lang_known") >= least_known)).select(docs.columns)
+                       & (F.col("lang_known") >= least_known)).select("document.*")

@@ -35,6 +35,25 @@ def test_unseen_words_fall_back_to_ngrams(spark):
     assert language.identify(docs.limit(0), model).count() == 0
 
 
+def test_every_language_is_learned(spark):
+    # Made up: 250 languages with two words of their own each.
+    rows = [(250 * copy + n, f"w{chr(0x4E00 + n)}x q{chr(0x4E00 + n)}", f"l{n:03}") for n in range(250) for copy in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify(docs, language.fit(docs)).where("lang = lang_pred").count()
+    assert found == len(rows)
+
+
+def test_number_signs_are_no_letters_and_nothing_learned_tells_nothing(spark):
+    docs = spark.createDataFrame([(0, "½ ² ①", "kept"), (1, "the thing", "kept"), (3, "a thing", "kept")], "doc_id long, text string, lang_pred string")
+    model = language.fit(docs.withColumn("lang", F.lit("en")))
+    assert [r["lang_pred"] for r in language.identify(docs, model).orderBy("doc_id").collect()] == ["und", "en", "en"]
+    labelled = docs.withColumn("lang", F.lit("en"))
+    assert {r["lang_pred"] for r in language.identify(docs, language.fit(labelled.limit(0))).collect()} == {"und"}
+    assert language.keep_identified(labelled.limit(0)).count() == 0
+    kept = language.keep_identified(labelled)
+    assert {r["lang_pred"] for r in kept.collect()} == {"kept"}
+
+
 def test_texts_in_unlearned_letters_go_and_short_ones_stay(spark):
     rows = [(n, "the thing that thinks", "en") for n in range(40)] + [(50 + n, "que quiero querer", "es") for n in range(20)]
     odd = {100: "привет " * 100, 101: "привет", 102: "γειά σου the", 103: "thing", 104: "quiet", 105: "que, привет: quiero querer"}
