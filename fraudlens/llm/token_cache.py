@@ -106,7 +106,7 @@ def _byte_letters() -> dict[int, str]:
 
 
 @lru_cache(maxsize=4)
-def library_cache(path: str, limit: int = 800_000) -> ChunkCache:
+def library_cache(path: str, limit: int = 1_000_000) -> ChunkCache:
     """A cache over the tokenizer file ``path`` of the tokenizers library; one per worker.
 
     It remembers about ``limit`` chunks, at 200 bytes or so each. Strings of special tokens in

@@ -153,7 +153,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     by side. An empty table gives an empty file set. Other columns are not read.
     """
     spark = docs.sparkSession
-    small_batches(spark)
+    small_batches(spark, rows=4000, megabytes=8)
     with open(tokenizer_path, encoding="utf-8") as file:
         vocabulary = max(max(json.load(file)["model"]["vocab"].values()), end_id) + 1
     width = "<u2" if vocabulary <= 1 << 16 else "<u4"
