@@ -13,7 +13,7 @@ import time
 from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,9 +61,15 @@ def write_snapshot(df: DataFrame, root: str, version: str | None = None) -> str:
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest snapshot under ``root``, or None when there is none yet."""
-    snapshots = read_or_none(spark, root)
-    if snapshots is None:
+    """The newest snapshot under ``root``, or None when there is none yet.
+
+    A snapshot that is there but can't be read raises, so that no job goes on as if there had been none.
+    """
+    try:
+        snapshots = spark.read.parquet(root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     newest = snapshots.agg(F.max("snapshot").alias("v")).first()["v"]
     return snapshots.where(F.col("snapshot") == F.lit(newest)).drop("snapshot")

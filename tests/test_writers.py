@@ -49,6 +49,14 @@ def test_snapshots_have_an_order(spark, scratch):
     assert [r["n"] for r in sinks.latest_snapshot(spark, f"{scratch}/table").collect()] == [2]
 
 
+def test_an_unreadable_snapshot_is_not_taken_for_none(spark, scratch):
+    os.makedirs(f"{scratch}/table/snapshot=1")
+    with open(f"{scratch}/table/snapshot=1/part.parquet", "wb") as file:
+        file.write(b"PAR1 not a table")
+    with pytest.raises(Exception, match="(?i)footer|parquet"):
+        sinks.latest_snapshot(spark, f"{scratch}/table")
+
+
 #: Made up: bodies as a broken producer might send them, and the fields that survive.
 BODIES = [('{"tx_id": "a", "amount": "1.50", "is_card_present": true}', ("a", "1.50", True)),
           ('{"tx_id": "a", "amount": 1} xx', (None, None, None)), ('{"tx_id": "a", "amou', (None, None, None)), ("[1]", (None, None, None)),
