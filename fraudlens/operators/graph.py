@@ -129,6 +129,24 @@ def ring_components(links: DataFrame, max_degree: int = 50) -> DataFrame:
         F.col("node").alias("card_id"), F.col("component").alias("component_id"), "component_size")
 
 
+def exposed_cards(links: DataFrame, fraud_cards: DataFrame, max_degree: int = 50) -> DataFrame:
+    """Cards outside ``fraud_cards`` that share a device or IP with one of them, and how many of each they share.
+
+    ``links`` are distinct pairs of ``card_id`` and ``entity``, the latter led by its kind. Entities of more than ``max_degree`` cards
+    are hubs and tell nothing. Without them, and joined from the side of the few fraud cards, an entity gives a bounded number of pairs.
+    """
+    degree = links.groupBy("entity").agg(F.count_distinct("card_id").alias("_d")).where(F.col("_d") <= max_degree)
+    kept = links.where(F.col("card_id") != "").join(degree.select("entity"), "entity", "left_semi")
+    fraud = fraud_cards.select("card_id").distinct()
+    risky = kept.join(fraud, "card_id", "left_semi").select("entity", F.col("card_id").alias("fraud_card"))
+
+    def shared(kind: str) -> Column:
+        return F.count_distinct(F.when(F.col("entity").startswith(f"{kind}:"), F.col("entity"))).alias(f"shared_{kind}s")
+
+    return (kept.join(risky, "entity").join(fraud, "card_id", "left_anti").groupBy("card_id")
+            .agg(F.count_distinct("fraud_card").alias("fraud_cards"), shared("device"), shared("ip")))
+
+
 # ---------------------------------------------------------------- embeddings
 
 def adjacency(edges: DataFrame) -> DataFrame:

@@ -58,6 +58,14 @@ def ring_components(spark: SparkSession, root: str, max_degree: int = 50) -> Dat
     return graph.ring_components(_links(Lake(spark, root)), max_degree)
 
 
+def exposed_cards(spark: SparkSession, root: str, max_degree: int = 50) -> DataFrame:
+    """Watch list of cards without confirmed fraud that share a device or IP with cards that have it."""
+    lk = Lake(spark, root)
+    cases = common.clean_cases(lk).select(F.col("tx_id").alias("transaction_id"))
+    fraud = clean.first_arrival(lk.payment_requests).join(cases, "transaction_id", "left_semi").where("card_id is not null")
+    return graph.exposed_cards(_links(lk), fraud, max_degree)
+
+
 def spectral_embedding(spark: SparkSession, root: str) -> DataFrame:
     """Sixteen-value spectral embedding of each card of the payment graph."""
     return graph.spectral_embedding(_edges(Lake(spark, root)))
@@ -115,6 +123,17 @@ FROM fa WHERE card_id IS NOT NULL AND ip IS NOT NULL
 
 ENTITY_EDGES_SQL = "WITH " + common.FIRST_ARRIVAL_CTE + _EDGE_SELECT
 
+EXPOSED_CARDS_SQL = "WITH " + common.FIRST_ARRIVAL_CTE + ", " + common.CLEAN_TX_CTE + """,
+links AS (SELECT DISTINCT card_id, 'device' AS kind, device_fingerprint AS entity FROM fa WHERE card_id IS NOT NULL AND device_fingerprint IS NOT NULL
+          UNION ALL SELECT DISTINCT card_id, 'ip', ip FROM fa WHERE card_id IS NOT NULL AND ip IS NOT NULL),
+kept AS (SELECT * FROM links WHERE (kind, entity) IN (SELECT (kind, entity) FROM links GROUP BY kind, entity HAVING count(*) <= 50) AND card_id <> ''),
+fraud AS (SELECT DISTINCT card_id FROM fa WHERE transaction_id IN (SELECT tx_id FROM clean_cases) AND card_id IS NOT NULL)
+SELECT k.card_id, count(DISTINCT f.card_id) AS fraud_cards, count(DISTINCT k.entity) FILTER (WHERE k.kind = 'device') AS shared_devices,
+       count(DISTINCT k.entity) FILTER (WHERE k.kind = 'ip') AS shared_ips
+FROM kept k JOIN kept f ON f.kind = k.kind AND f.entity = k.entity AND f.card_id IN (SELECT card_id FROM fraud)
+WHERE k.card_id NOT IN (SELECT card_id FROM fraud) GROUP BY k.card_id
+"""
+
 TWO_HOP_SQL = "WITH " + common.FIRST_ARRIVAL_CTE + ", edges AS (" + _EDGE_SELECT + """),
 links AS (SELECT src AS a, dst AS b FROM edges UNION SELECT dst, src FROM edges),
 al AS (SELECT alert_id, coalesce('card:' || card_id, 'device:' || device_id, 'merchant:' || merchant_id) AS anchor

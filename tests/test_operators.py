@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from fraudlens.operators import features, scoring
+from fraudlens.operators import features, graph, scoring
 
 T0 = dt.datetime(2025, 3, 1, 10, 0, 0)
 
@@ -51,3 +51,13 @@ def test_card_history_prior_and_lagged_modes(spark):
     for mode, want in (("prior", [0, 1, 0, 1]), ("lagged", [0, 1, 2, 1])):
         got = {r["transaction_id"]: r["card_txn_count_24h"] for r in features.card_history(ev, mode).collect()}
         assert [got[f"t{h}"] for h in hours] == want, mode
+
+
+def test_cards_exposed_to_fraud(spark):
+    # Made up: f1 and f2 had fraud. The hub device has more cards than allowed, and d shares only with c.
+    pairs = [("f1", "device:x"), ("a", "device:x"), ("f1", "ip:1"), ("f2", "ip:1"), ("a", "ip:1"), ("b", "ip:1"), ("", "ip:1"),
+             ("c", "device:hub"), ("f2", "device:hub"), *[(f"h{n}", "device:hub") for n in range(5)], ("c", "ip:2"), ("d", "ip:2")]
+    links = spark.createDataFrame(pairs, "card_id string, entity string")
+    fraud = spark.createDataFrame([("f1",), ("f2",), ("f2",)], "card_id string")
+    found = {tuple(r) for r in graph.exposed_cards(links, fraud, max_degree=5).collect()}
+    assert found == {("a", 2, 1, 1), ("b", 2, 0, 1)}
