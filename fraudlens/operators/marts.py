@@ -264,7 +264,8 @@ def review_queue(facts: DataFrame, amount_limit: float = 500.0) -> DataFrame:
 
 # ---------------------------------------------------------------- TRA exemption monitoring
 
-def _tra_band() -> Column:
+def tra_band() -> Column:
+    """The amount band of a payment, or null outside all bands."""
     a = F.col("amount_eur")
     expr = F.lit(None).cast("string")
     for name, lo, hi, _, _ in reversed(config.TRA_BANDS):
@@ -272,8 +273,10 @@ def _tra_band() -> Column:
     return expr
 
 
-def _by_band(mapping_index: int) -> Column:
-    m = F.create_map(*[x for b in config.TRA_BANDS for x in (F.lit(b[0]), F.lit(float(b[mapping_index])))])
+def tra_figure(name: str) -> Column:
+    """``cap_bps`` or ``trigger_bps`` of the row's band."""
+    place = {"cap_bps": 3, "trigger_bps": 4}[name]
+    m = F.create_map(*[x for b in config.TRA_BANDS for x in (F.lit(b[0]), F.lit(float(b[place])))])
     return F.element_at(m, F.col("band"))
 
 
@@ -284,7 +287,7 @@ def tra_fraud_rates(facts: DataFrame, window_days: int = config.TRA_WINDOW_DAYS)
     is spread to the as-of dates whose window covers it, kept only for dates present
     in the data, and summed: an equi-join and aggregate instead of a range join.
     """
-    banded = facts.withColumn("band", _tra_band()).where(F.col("band").isNotNull())
+    banded = facts.withColumn("band", tra_band()).where(F.col("band").isNotNull())
     daily = (banded.groupBy("issuer_country", "band", "booking_date")
              .agg(_money_sum(F.col("amount_eur")).alias("value_eur"), _fraud_value().alias("fraud_value_eur")))
     dates = facts.select(F.col("booking_date").alias("as_of_date")).where("as_of_date is not null").distinct()
@@ -297,7 +300,7 @@ def tra_fraud_rates(facts: DataFrame, window_days: int = config.TRA_WINDOW_DAYS)
                    F.sum("fraud_value_eur").cast(MONEY).alias("fraud_value_eur")))
     rate = safe_ratio(F.col("fraud_value_eur"), F.col("value_eur")) * 10000
     return (rolled.withColumn("rate_bps", rate)
-            .withColumn("cap_bps", _by_band(3))
+            .withColumn("cap_bps", tra_figure("cap_bps"))
             .withColumn("headroom_bps", F.col("cap_bps") - F.col("rate_bps")))
 
 
@@ -312,7 +315,7 @@ def tra_guard(rates: DataFrame, calm_days: int = config.TRA_CALM_DAYS) -> DataFr
     upto = key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = key.rowsBetween(Window.unboundedPreceding, -1)
     df = (rates.select("as_of_date", "issuer_country", "band", "rate_bps")
-          .withColumn("trigger_bps", _by_band(4))
+          .withColumn("trigger_bps", tra_figure("trigger_bps"))
           .withColumn("release_bps", F.col("trigger_bps") * config.TRA_RELEASE_FRACTION)
           .withColumn("_i", F.row_number().over(key))
           .withColumn("tripped", F.coalesce(F.col("rate_bps") >= F.col("trigger_bps"), F.lit(False)))
