@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fraudlens.operators import clean, models, training
 from fraudlens.operators.models import Encoder
 from fraudlens.plans import common
+from fraudlens.session import cut_lineage, fresh_path
 from fraudlens.sources.tables import Lake
 
 MODEL_VERSION = "stack-1"
@@ -90,7 +91,7 @@ def train_fraud_model(spark: SparkSession, root: str, seed: int = 42, path: str
     """Train the stacked, calibrated classifier, save it, and return its evaluation metrics."""
     lk = Lake(spark, root)
     model, metrics = training.train(_inputs(lk), _split(lk, seed), MODEL_VERSION)
-    path = path or training.default_model_path(spark, MODEL_VERSION)
+    path = path or fresh_path(spark, f"models/{MODEL_VERSION}")
     model.save(path)
     return metrics.withColumn("model_path", F.lit(path))
 
@@ -101,12 +102,43 @@ def score_with_model(spark: SparkSession, root: str, path: str | None = None, se
     lk = Lake(spark, root)
     if path is None:
         model, _ = training.train(_inputs(lk), _split(lk, seed), MODEL_VERSION)
-        path = training.default_model_path(spark, MODEL_VERSION)
+        path = fresh_path(spark, f"models/{MODEL_VERSION}")
         model.save(path)
     model = training.FraudModel.load(path)
     return model.score(_inputs(lk)).select("transaction_id", "probability", "model_version")
 
 
+def retrain_model(spark: SparkSession, root: str, as_of: str | None = None, registry: str | None = None) -> DataFrame:
+    """Train a challenger on the current training window and promote it if it passes against the champion.
+
+    Both are judged on payments of the sixty days before ``as_of`` (default: the latest arrival) whose
+    label was known by then. The champion's scores are the recorded ones. Challengers are saved
+    under ``registry``. With no payment to learn from, there is no challenger.
+    """
+    lk = Lake(spark, root)
+    as_of = str(as_of or common.scalar(lk.payment_requests, "arrival_ts"))
+    now = F.to_timestamp(F.lit(as_of))
+    window = cut_lineage(models.training_window(_first(lk), lk.txn_labels, as_of))
+    recent = _first(lk).where((F.col("event_ts") >= now - F.expr("INTERVAL 60 DAYS")) & (F.col("event_ts") < now))
+    judged = cut_lineage(
+        _pairs(lk).withColumnRenamed("tx_id", "transaction_id").join(recent.select("transaction_id", "country"), "transaction_id")
+        .join(lk.txn_labels.where(F.col("labelled_ts") <= now), "transaction_id", "left_semi"))
+    learnt = window.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("frauds")).first()
+    known = judged.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("is_fraud"), F.lit(0)).alias("frauds")).first()
+
+    if learnt["n"]:
+        gate = training.challenge(_inputs(lk), window, judged, registry or fresh_path(spark, "models")).asDict()
+    else:
+        alone = models.promotion_gate(judged, judged).first()
+        gate = alone.asDict() | {"challenger_auc": None, "challenger_fpr_gap": None, "passes": False}
+    counts = (learnt["n"], learnt["frauds"], known["n"], known["frauds"])
+    return spark.createDataFrame(
+        [(as_of, *counts, gate["champion_auc"], gate["challenger_auc"], gate["champion_fpr_gap"], gate["challenger_fpr_gap"], gate["passes"])],
+        "as_of string, training_rows long, training_frauds long, evaluation_rows long, evaluation_frauds long, champion_auc double, "
+        "challenger_auc double, champion_fpr_gap double, challenger_fpr_gap double, promoted boolean").withColumn(
+            "as_of", F.to_timestamp("as_of"))
+
+
 def feature_attribution(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Global top-ten and per-row importance of the model's inputs (score change at baseline)."""
     lk = Lake(spark, root)

@@ -5,8 +5,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from tests.compare import spark_rows
 
+from fraudlens import config
+from fraudlens.operators import training
 from fraudlens.plans import learning
 
 
@@ -21,3 +25,27 @@ def test_trained_model_beats_the_base_rate_and_reloads_identically(spark, data_d
     second = learning.score_with_model(spark, root, path=report["model_path"])
     assert spark_rows(first) == spark_rows(second)
     assert first.where("probability < 0 or probability > 1 or probability is null").count() == 0
+
+
+def test_a_challenger_is_promoted_only_if_it_ranks_no_worse(spark, scratch):
+    n = 600
+    fraud = (F.col("id") % 10 == 0).cast("long")
+    rows = spark.range(n).select(
+        F.col("id").cast("string").alias("transaction_id"), fraud.alias("label"),
+        # Most frauds have high amounts, but some clean payments have them too.
+        (F.when((fraud == 1) | (F.col("id") % 17 == 0), 900.0).otherwise(20.0) + F.col("id") % 7).alias("amount"))
+    other = [F.lit(0.0).alias(c) for c in config.NUMERIC_MODEL_INPUTS if c != "amount"]
+    inputs = rows.where("transaction_id != '5'").select("transaction_id", "amount", *other,
+                                                        *[F.lit("x").alias(c) for c in config.CATEGORICAL_MODEL_INPUTS])
+    later = rows.select("transaction_id", F.col("label").alias("is_fraud"), F.lit("SE").alias("country"))
+    wrong = later.withColumn("score", 0.4 * (1 - F.col("is_fraud")))
+    right = later.withColumn("score", F.col("is_fraud").cast("double"))
+
+    assert training.champion_model(spark, scratch) is None
+    gate = training.challenge(inputs, rows, wrong, scratch)
+    assert gate["passes"] and gate["n"] == n and gate["challenger_auc"] > 0.9
+    first = training.champion_model(spark, scratch)
+    gate = training.challenge(inputs, rows, right, scratch)
+    assert not gate["passes"] and gate["champion_auc"] == 1.0
+    assert training.champion_model(spark, scratch).version == first.version
+    assert len([d for d in os.listdir(scratch) if d != "champion"]) == 2
