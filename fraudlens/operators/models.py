@@ -1,4 +1,4 @@
-"""Model inputs, training, calibration, evaluation, fairness and drift, on Spark ML.
+"""Model inputs, splits, evaluation, fairness and drift, on Spark ML.
 
 Metrics that need cumulative counts over sorted scores (ROC AUC, average
 precision) aggregate per distinct score first and then take running sums with
@@ -337,16 +337,3 @@ def feature_drift(payments: DataFrame, cut: str = "2025-04-01", numeric_threshol
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
-
-
-# ---------------------------------------------------------------- calibration
-
-def calibrate_scores(pairs: DataFrame) -> DataFrame:
-    """Isotonic (non-decreasing) least-squares map from score to fraud probability, equal
-    scores pooled, predictions clamped to the fitted range."""
-    from pyspark.ml.regression import IsotonicRegression
-
-    data = pairs.select("tx_id", "score", "is_fraud", F.col("is_fraud").cast("double").alias("label"),
-                        F.col("score").alias("features"))
-    model = IsotonicRegression(featuresCol="features", labelCol="label", isotonic=True).fit(data)
-    return model.transform(data).select("tx_id", "score", "is_fraud", F.col("prediction").alias("probability"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.operators import clean, models, training
+from fraudlens.operators import calibration, clean, models, training
 from fraudlens.operators.models import Encoder
 from fraudlens.plans import common
 from fraudlens.session import cut_lineage, fresh_path
@@ -160,7 +160,7 @@ def _pairs_with_request(lk: Lake) -> DataFrame:
 
 def calibrate_scores(spark: SparkSession, root: str) -> DataFrame:
     """Isotonic calibration of recorded scores into fraud probabilities."""
-    return models.calibrate_scores(_pairs(Lake(spark, root)))
+    return calibration.calibrate_scores(_pairs(Lake(spark, root)))
 
 
 def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
