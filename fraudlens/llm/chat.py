@@ -60,36 +60,39 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
              .withColumn("shown", F.concat("head", "said", F.lit(f"{END}\n")))
              .withColumns({"tokens": count_tokens(F.col("shown")), "chars": F.char_length("shown")})
              .withColumns({"pos": F.row_number().over(order) - 1, "tokens_through": F.sum("tokens").over(through),
-                           "chars_through": F.sum("chars").over(through)}))
-    turn = F.struct("pos", F.col("role").isin("system").alias("system"), F.col("role").isin("assistant").alias("learned"), "shown",
-                    (F.col("tokens_through") - F.col("tokens")).alias("tokens_before"), "tokens_through",
-                    (F.col("chars_through") - F.col("chars")).alias("chars_before"), "chars",
-                    F.char_length("head").alias("text_at"), F.char_length("said").alias("text_chars"))
-    whole = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-
+                           "chars_through": F.sum("chars").over(through)})
+             .withColumn("tokens_before", F.col("tokens_through") - F.col("tokens")))
+    recent = Window.partitionBy("conv_id").orderBy("tokens_before").rangeBetween(-history, Window.currentRow)
+    turns = turns.withColumn("recent_from", F.min("pos").over(recent))
+
+    # Only numbers are gathered per conversation. Texts join the windows that show them, so none is copied into others.
+    size = F.struct("pos", F.col("role").isin("system").alias("system"), "tokens_before", "tokens_through", "recent_from")
+    sizes = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(size)).alias("turns"))
     at = F.col("turns")
-    has_system = at[0]["system"]
-    room = F.lit(budget - history) - F.when(has_system, at[0]["tokens_through"]).otherwise(0)
+    room = F.lit(budget - history) - F.when(at[0]["system"], at[0]["tokens_through"]).otherwise(0)
     starts = F.aggregate("turns", F.array(F.lit(0)), lambda found, t: F.when(
         (t["pos"] > F.element_at(found, -1)) & (t["tokens_through"] - at[F.element_at(found, -1)]["tokens_before"] > room),
         F.concat(found, F.array(t["pos"]))).otherwise(found))
-    windows = (whole.withColumn("starts", starts)
-               .select("conv_id", "turns", "starts", has_system.alias("has_system"), F.posexplode("starts").alias("window", "new"))
-               .withColumn("end", F.coalesce(F.get("starts", F.col("window") + 1), F.size("turns"))))
-    new_tokens = at[F.col("new")]["tokens_before"]
-    recent = F.filter("turns", lambda t: (t["pos"] < F.col("new")) & ~(t["system"] & (t["pos"] == 0))
-                      & (new_tokens - t["tokens_before"] <= history))
-    keeps_system = F.col("has_system") & (F.col("new") > 0)
-    windows = windows.withColumn("context", F.concat(
-        F.when(keeps_system, F.slice("turns", 1, 1)).otherwise(F.slice("turns", 1, 0)), recent))
-    added = F.slice("turns", F.col("new") + 1, F.col("end") - F.col("new"))
-    context_chars = F.aggregate("context", F.lit(0).cast("long"), lambda n, t: n + t["chars"])
-    learned = F.transform(F.filter("added", lambda t: t["learned"]), lambda t: F.struct(
-        (F.col("context_chars") + t["chars_before"] - F.col("added")[0]["chars_before"] + t["text_at"]).alias("start"),
-        t["text_chars"].cast("long").alias("length")))
-    return (windows.withColumns({"added": added, "context_chars": context_chars})
-            .select("conv_id", "window", F.array_join(F.concat("context", "added")["shown"], "").alias("text"),
-                    F.size("context").alias("repeated_turns"), learned.alias("loss_spans")))
+    spans = F.transform("starts", lambda new, i: F.struct(
+        new.alias("new"), (F.coalesce(F.get("starts", i + 1), F.size("turns")) - 1).alias("last"), at[new]["recent_from"].alias("recent_from")))
+    windows = (sizes.withColumn("starts", starts).select("conv_id", at[0]["system"].alias("has_system"), F.posexplode(spans).alias("window", "span"))
+               .select("conv_id", "has_system", "window", "span.*"))
+    shown = F.when(F.col("has_system") & (F.col("new") > 0), F.concat(
+        F.array(F.lit(0)), F.sequence(F.greatest("recent_from", F.lit(1)), "last"))).otherwise(F.sequence("recent_from", "last"))
+    windows = windows.select(F.col("conv_id").alias("of"), "window", "new", F.explode(shown).alias("at"))
+
+    is_new = F.col("pos") >= F.col("new")
+    chars_before = F.col("chars_through") - F.col("chars")
+    told = F.when(is_new & F.col("role").isin("assistant"), F.struct(
+        (chars_before + F.char_length("head")).alias("start"), F.char_length("said").cast("long").alias("length")))
+    return (windows.join(turns, F.col("of").eqNullSafe(F.col("conv_id")) & (F.col("at") == F.col("pos"))).groupBy("conv_id", "window")
+            .agg(F.sort_array(F.collect_list(F.struct("pos", "shown"))).alias("turns"), F.count_if(~is_new).cast("int").alias("repeated_turns"),
+                 F.sort_array(F.collect_list(told)).alias("told"),
+                 # From places in the conversation to places in the window.
+                 (F.coalesce(F.sum(F.when(~is_new, F.col("chars"))), F.lit(0)) - F.min(F.when(is_new, chars_before))).alias("shift"))
+            .select("conv_id", "window", F.array_join(F.col("turns")["shown"], "").alias("text"), "repeated_turns",
+                    F.transform("told", lambda s: F.struct((s["start"] + F.col("shift")).alias("start"), s["length"].alias("length")))
+                    .alias("loss_spans")))
 
 
 def read_turns(windows: DataFrame) -> DataFrame:

@@ -43,3 +43,13 @@ def test_windows_keep_the_budget_and_the_system_turn(spark):
 
 def test_no_conversations(spark):
     assert chat.format_windows(conversations(spark).limit(0)).count() == 0
+
+
+def test_a_very_long_conversation(spark):
+    # Made up: turns of some 300 characters.
+    turn = F.when(F.col("id") % 2 == 0, "user").otherwise("assistant")
+    rows = spark.range(20000).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), turn.alias("role"),
+                                     F.expr("repeat(concat('word ', id, ' '), 25)").alias("text"))
+    got = chat.conversation_digests(rows).first()
+    learned = rows.where("role = 'assistant'").agg(F.sum(F.char_length("text"))).first()[0]
+    assert (got["n_turns"], got["loss_chars"]) == (20000, learned)
