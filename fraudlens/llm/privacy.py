@@ -9,6 +9,8 @@ generalised, and words that occur nowhere else are removed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +38,27 @@ SUPPORT, DISCLOSURE = 3, 0.8
 _SPANS = "array<struct<start: int, end: int, value: string>>"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """The array in blocks of about the square root of its length.
+
+    Each step of a fold copies what it has built so far. With blocks, that is a block's part, not the whole.
+    """
+    def cut(items: Column) -> Column:
+        length = F.ceil(F.sqrt(F.size(items))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(items), length), lambda at: F.slice(items, at, length))
+
+    return _let(items, lambda items: F.when(F.size(items) > 0, cut(items)).otherwise(F.array(items)))
+
+
 def _matches(text: Column, pattern: Column) -> Column:
     """All matches in order, with code point positions (end exclusive)."""
     found = F.regexp_extract_all(text, pattern, F.lit(0))
-    state = f"struct<at: int, spans: {_SPANS}>"
+    state, all_state = f"struct<at: int, spans: {_SPANS}>", f"struct<at: int, spans: array<{_SPANS}>>"
 
     def step(done: Column, piece: Column) -> Column:
         start = done["at"] + F.char_length(piece["gap"])
@@ -48,10 +67,17 @@ def _matches(text: Column, pattern: Column) -> Column:
         return F.when(piece["value"].isNull(), done).otherwise(
             F.struct(end.alias("at"), F.concat(done["spans"], span.cast(_SPANS)).alias("spans"))).cast(state)
 
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")).cast(state)
-    spans = F.aggregate(pieces, start, step, lambda done: done["spans"])
-    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(_SPANS))
+    def block_step(done: Column, block: Column) -> Column:
+        start = F.struct(done["at"].alias("at"), F.array().cast(_SPANS).alias("spans")).cast(state)
+        return _let(F.aggregate(block, start, step), lambda new: F.struct(
+            new["at"].alias("at"), F.concat(done["spans"], F.array(new["spans"])).alias("spans")).cast(all_state))
+
+    def spans(found: Column) -> Column:
+        pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value"))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("spans")).cast(all_state)
+        return F.when(F.size(found) > 0, F.aggregate(_blocks(pieces), start, block_step, lambda done: F.flatten(done["spans"])))
+
+    return F.coalesce(_let(found, spans), F.array().cast(_SPANS))
 
 
 def _spans_of(kind: str, text: Column) -> Column:
@@ -90,15 +116,26 @@ def _entities() -> Column:
 
 def _replaced(spans: Column) -> Column:
     """``text`` with the ``mark`` of each span in its place. Where spans overlap, the first one's mark stands for all."""
-    state = "struct<at: int, out: string>"
-
-    def step(done: Column, s: Column) -> Column:
-        added = F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, s["start"] - done["at"]), s["mark"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= done["at"], added).otherwise(done["out"]).alias("out")).cast(state)
-
-    return F.aggregate(F.sort_array(spans), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")).cast(state), step,
-                       lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.char_length("text"))))
+    state, all_state = "struct<at: int, out: string>", "struct<at: int, out: array<string>>"
+
+    def block_step(done: Column, block: Column) -> Column:
+        last = F.greatest(done["at"], F.array_max(block["end"]))
+
+        def step(text: Column) -> Callable[[Column, Column], Column]:
+            def add(new: Column, s: Column) -> Column:
+                added = F.concat(new["out"], F.substring(text, new["at"] - done["at"] + 1, s["start"] - new["at"]), s["mark"])
+                return F.struct(F.greatest(new["at"], s["end"]).alias("at"),
+                                F.when(s["start"] >= new["at"], added).otherwise(new["out"]).alias("out")).cast(state)
+            return add
+
+        start = F.struct(done["at"].alias("at"), F.lit("").alias("out")).cast(state)
+        new = _let(F.substring(F.col("text"), done["at"] + 1, last - done["at"]), lambda text: F.aggregate(block, start, step(text)))
+        return _let(new, lambda new: F.struct(new["at"].alias("at"), F.concat(done["out"], F.array(new["out"])).alias("out")).cast(all_state))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")).cast(all_state)
+    rest = lambda done: F.substring(F.col("text"), done["at"] + 1, F.char_length("text"))
+    marked = lambda spans: F.aggregate(_blocks(spans), start, block_step, lambda done: F.concat(F.array_join(done["out"], ""), rest(done)))
+    return _let(F.sort_array(spans), lambda spans: F.when(F.size(spans) > 0, marked(spans)).otherwise(F.col("text")))
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame, support: int = SUPPORT, disclosure: float = DISCLOSURE) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from fraudlens.llm import privacy
 
 FORMS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -67,3 +69,11 @@ def test_words_far_from_an_entity_or_in_a_repeated_passage_disclose_it(spark):
 
 def test_no_documents(spark):
     assert privacy.sanitise(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_text_full_of_addresses(spark):
+    # Made up: a directory page of 40,000 addresses.
+    page = F.expr("array_join(transform(sequence(1, 40000), i -> concat('é user', i, '@mail.example')), ' ')")
+    got = privacy.sanitise(spark.range(1).select(F.col("id").alias("doc_id"), page.alias("text"))).first()
+    assert all(got["text"][s["start"]:s["end"]] == s["value"] for s in got["email_spans"])
+    assert got["sanitised"] == " ".join(["é [EMAIL]"] * 40000)
