@@ -10,3 +10,8 @@ def test_payments_are_joined_once_with_each_profile_table(spark, small, capsys):
     plan = capsys.readouterr().out
     assert plan.count("Join ") == 2
     assert "device_fingerprint" not in plan.split("Window [row_number", 1)[0]
+
+
+def test_inputs_are_derived_once_for_statistics_and_result(spark, small, capsys):
+    learning.encode_features(spark, small).explain()
+    assert "payment_requests" not in capsys.readouterr().out
