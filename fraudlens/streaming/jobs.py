@@ -41,25 +41,36 @@ def _set_timeout(state, event_ms: int | None) -> None:
 
 # ---------------------------------------------------------------- dedup
 
+#: Groups of transaction ids that share one state, so that a batch takes few calls however many ids it has.
+ID_GROUPS = 128
+
+
 def first_arrival_stream(stream: DataFrame, schema: T.StructType, ttl_seconds: int = 3600) -> DataFrame:
     """Keep the first-arriving row of each transaction id; ids are remembered for ``ttl_seconds``
     of event time. Rows of one id inside a micro-batch are ordered by arrival first."""
-    def first_row(key, frames, state):
-        if state.hasTimedOut:
+    def first_rows(key, frames, state):
+        watermark = state.getCurrentWatermarkMs()
+        ids, until = state.get if state.exists else ((), ())
+        seen = pd.Series(list(until), index=list(ids), dtype="int64")
+        if not state.hasTimedOut:
+            pdf = pd.concat(list(frames), ignore_index=True).sort_values(["arrival_ts"], kind="stable")
+            pdf = pdf.drop_duplicates("transaction_id")
+            pdf = pdf[~pdf["transaction_id"].isin(seen.index)]
+            # A missing event time is the least number, so its id is remembered for one batch.
+            event_ms = pdf["event_ts"].astype("datetime64[ms]").astype("int64").clip(lower=watermark + 1)
+            seen = pd.concat([seen, pd.Series(event_ms.to_numpy(), index=pdf["transaction_id"], dtype="int64")])
+            yield pdf[schema.fieldNames()]
+        seen = seen[seen > watermark]
+        if seen.empty:
             state.remove()
-            return
-        pdf = pd.concat(list(frames), ignore_index=True)
-        if state.exists:
-            return
-        pdf = pdf.sort_values(["arrival_ts"], kind="stable").head(1)
-        state.update((True,))
-        ev = pdf["event_ts"].iloc[0]
-        _set_timeout(state, None if pd.isna(ev) else _ms(ev) + 0)
-        yield pdf
+        else:
+            state.update((seen.index.tolist(), seen.tolist()))
+            _set_timeout(state, int(seen.max()))
 
     s = stream.withWatermark("event_ts", f"{ttl_seconds} seconds").where(F.col("transaction_id").isNotNull())
-    return s.groupBy("transaction_id").applyInPandasWithState(
-        first_row, schema, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout)
+    group = F.pmod(F.xxhash64("transaction_id"), F.lit(ID_GROUPS))
+    return s.withColumn("_group", group).groupBy("_group").applyInPandasWithState(
+        first_rows, schema, "ids array<string>, until array<bigint>", "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def _requests(spark: SparkSession, root: str, source: DataFrame | None, slices: int) -> DataFrame:

@@ -53,3 +53,15 @@ def test_a_stopped_job_resumes(spark, small, scratch):
         # The second half is as old as the first, so ids are kept long enough for all of it.
         found = jobs.stream_dedup(spark, small, ttl_seconds=400 * 86_400, source=source, sink=f"{scratch}/out", checkpoint=f"{scratch}/state")
     assert found.count() == found.select("transaction_id").distinct().count() == want
+
+
+def test_ids_share_few_states(spark, small, scratch):
+    requests = spark.read.parquet(f"{small}/payment_requests.parquet").select(*clean.REQUEST_COLUMNS)
+    requests.write.parquet(f"{scratch}/in")
+    ids = requests.where("transaction_id is not null").select("transaction_id").distinct().count()
+    out = jobs.first_arrival_stream(spark.readStream.schema(requests.schema).parquet(f"{scratch}/in"), requests.schema)
+    query = (out.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/state")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == ids > jobs.ID_GROUPS
+    assert max(p.stateOperators[0].numRowsUpdated for p in query.recentProgress) <= jobs.ID_GROUPS
