@@ -14,6 +14,8 @@ a stream can be checked against its batch form.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +30,6 @@ from fraudlens.streaming.replay import read_slices, run_to_end, stage_slices
 US = 1_000_000
 
 
-def _ms(ts) -> int | None:
-    if ts is None or pd.isna(ts):
-        return None
-    return int(pd.Timestamp(ts).value // 1_000_000)
-
-
 def _set_timeout(state, event_ms: int | None) -> None:
     wm = state.getCurrentWatermarkMs()
     state.setTimeoutTimestamp(max(event_ms if event_ms is not None else 0, wm + 1))
@@ -73,21 +69,23 @@ def first_arrival_stream(stream: DataFrame, schema: T.StructType, ttl_seconds: i
         first_rows, schema, "ids array<string>, until array<bigint>", "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def _requests(spark: SparkSession, root: str, source: DataFrame | None, slices: int) -> DataFrame:
-    """The request stream to read: ``source``, or else the stored requests in arrival order."""
+def _requests(spark: SparkSession, root: str, source: DataFrame | None, slices: int) -> Iterator[DataFrame]:
+    """The request streams to run one after another: ``source``, or else the stored requests in arrival order, slice by slice."""
     if source is not None:
-        return source.select(*clean.REQUEST_COLUMNS)
+        yield source.select(*clean.REQUEST_COLUMNS)
+        return
     req = Lake(spark, root).payment_requests.select(*clean.REQUEST_COLUMNS)
-    return read_slices(spark, stage_slices(req, "arrival_ts", slices, ["event_ts", "arrival_ts"]), req.schema)
+    for folder in stage_slices(req, "arrival_ts", slices, ["event_ts", "arrival_ts"]):
+        yield read_slices(spark, folder, req.schema)
 
 
 def stream_dedup(spark: SparkSession, root: str, ttl_seconds: int = 3600, slices: int = 8, source: DataFrame | None = None,
                  sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Payment requests with repeats dropped, first arrival winning."""
-    requests = _requests(spark, root, source, slices)
-    out = first_arrival_stream(requests, requests.schema, ttl_seconds)
     sink, checkpoint = sink or fresh_path(spark, "stream-dedup"), checkpoint or fresh_path(spark, "stream-dedup-ckpt")
-    run_to_end(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    for requests in _requests(spark, root, source, slices):
+        out = first_arrival_stream(requests, requests.schema, ttl_seconds)
+        run_to_end(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
     return spark.read.schema(requests.schema).parquet(sink)
 
 
@@ -112,9 +110,9 @@ def card_windows(stream: DataFrame, tolerance_seconds: int = 16, disorder_second
 def card_window_stream(spark: SparkSession, root: str, slices: int = 8, source: DataFrame | None = None,
                        sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Five-minute card spend windows over the request stream, each appended once final."""
-    out = card_windows(_requests(spark, root, source, slices))
     sink, checkpoint = sink or fresh_path(spark, "card-windows"), checkpoint or fresh_path(spark, "card-windows-ckpt")
-    run_to_end(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    for requests in _requests(spark, root, source, slices):
+        run_to_end(card_windows(requests).writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
     return spark.read.parquet(sink)
 
 
@@ -184,9 +182,10 @@ def stream_decisions(spark: SparkSession, root: str, slices: int = 8, model_vers
     """
     lk = Lake(spark, root)
     out_root, checkpoint = sink or fresh_path(spark, "stream-decisions"), checkpoint or fresh_path(spark, "stream-decisions-ckpt")
-    first = clean.validate_requests(_requests(spark, root, source, slices)).where("valid").select(*clean.REQUEST_COLUMNS)
-    run_to_end(first.writeStream.format("parquet").option("path", f"{out_root}/arrived").outputMode("append"), f"{checkpoint}/arrived")
-    stream_dedup(spark, root, ttl_seconds=3 * 3600, source=first, sink=f"{out_root}/requests", checkpoint=f"{checkpoint}/requests")
+    for requests in _requests(spark, root, source, slices):
+        first = clean.validate_requests(requests).where("valid").select(*clean.REQUEST_COLUMNS)
+        run_to_end(first.writeStream.format("parquet").option("path", f"{out_root}/arrived").outputMode("append"), f"{checkpoint}/arrived")
+        stream_dedup(spark, root, ttl_seconds=3 * 3600, source=first, sink=f"{out_root}/requests", checkpoint=f"{checkpoint}/requests")
     stream = spark.readStream.schema(first.schema).parquet(f"{out_root}/requests").withWatermark("event_ts", "3 hours")
     valid = clean.validate_requests(stream).where("valid").drop("errors", "valid")
     declines = scoring.recorded_declines(lk.raw_decisions)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.operators import clean
-from fraudlens.streaming import jobs
+from fraudlens.streaming import jobs, replay
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -65,3 +66,11 @@ def test_ids_share_few_states(spark, small, scratch):
     query.awaitTermination()
     assert spark.read.parquet(f"{scratch}/out").count() == ids > jobs.ID_GROUPS
     assert max(p.stateOperators[0].numRowsUpdated for p in query.recentProgress) <= jobs.ID_GROUPS
+
+
+def test_a_slice_is_written_by_several_tasks(spark, small, scratch):
+    requests = spark.read.parquet(f"{small}/payment_requests.parquet").select(*clean.REQUEST_COLUMNS).repartition(4)
+    for _ in replay.stage_slices(requests, "arrival_ts", 2, ["event_ts", "arrival_ts"], folder=f"{scratch}/slices"):
+        pass
+    assert [len(glob.glob(f"{scratch}/slices/slice-0000{n}/*.parquet")) for n in range(2)] == [4, 4]
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/slices").where("arrival_ts is not null").count() == requests.count() + 1
