@@ -49,3 +49,13 @@ def test_a_challenger_is_promoted_only_if_it_ranks_no_worse(spark, scratch):
     assert not gate["passes"] and gate["champion_auc"] == 1.0
     assert training.champion_model(spark, scratch).version == first.version
     assert len([d for d in os.listdir(scratch) if d != "champion"]) == 2
+
+    # Attribution gives the change that scoring with one input at its baseline gives.
+    model = training.champion_model(spark, scratch)
+    found = training.feature_attribution(model, inputs).where("feature = 'amount'")
+    changes = {r["transaction_id"]: r["importance"] for r in found.collect()}
+    plain = model.stack_score(inputs).select("transaction_id", F.col("stack_score").alias("own"))
+    baseline = model.stack_score(inputs.withColumn("amount", F.lit(model.encoder.means["amount"]))).select("transaction_id", "stack_score")
+    want = {r["transaction_id"]: abs(r["own"] - r["stack_score"]) for r in plain.join(baseline, "transaction_id").collect()}
+    assert max(want.values()) > 0.01 and all(abs(changes[i] - w) < 1e-12 for i, w in want.items())
+    assert abs(changes[None] - sum(want.values()) / len(want)) < 1e-12
