@@ -25,6 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from fraudlens.operators import clean, scoring
 from fraudlens.session import fresh_path
 from fraudlens.sources.tables import Lake
+from fraudlens.streaming.arrivals import totals_at_arrival
 from fraudlens.streaming.replay import read_slices, run_to_end, stage_slices
 
 US = 1_000_000
@@ -118,43 +119,45 @@ def card_window_stream(spark: SparkSession, root: str, slices: int = 8, source:
 
 # ---------------------------------------------------------------- continuous scoring
 
-COUNTER_STATE = "ts array<bigint>, amount array<double>, declined array<boolean>, seen array<string>"
+#: Groups of cards that share one state, so that a batch takes few calls however many cards it has.
+CARD_GROUPS = 128
+#: The payments of a group that later ones may still count.
+COUNTER_STATE = "card_id array<string>, at array<bigint>, amount array<double>, declined array<boolean>, transaction_id array<string>"
 
 
-def _counter_state_fn(keep_seconds: int = 3600):
-    def fold(key, frames, state):
+def with_card_counters(payments: DataFrame, keep_seconds: int = 3600) -> DataFrame:
+    """Add ``amount_1h``, ``count_1h`` and ``declined_1h`` to a stream of payments: those of the card in the hour before, which arrived no later.
+
+    Payments are remembered until the watermark is ``keep_seconds`` past them. Repeats of a remembered payment are dropped.
+    """
+    schema = T.StructType(payments.schema.fields + [
+        T.StructField("amount_1h", T.DoubleType()), T.StructField("count_1h", T.LongType()), T.StructField("declined_1h", T.LongType())])
+    columns = [f.split()[0] for f in COUNTER_STATE.split(", ")]
+
+    def count(key, frames, state):
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(frames), ignore_index=True).sort_values(
-            ["arrival_ts", "event_ts", "transaction_id"], kind="stable")
-        if state.exists:
-            ts, amt, dec, seen = (list(x) for x in state.get)
-        else:
-            ts, amt, dec, seen = [], [], [], []
-        seen_set = set(seen)
-        out = []
-        for r in pdf.to_dict("records"):
-            if r["transaction_id"] in seen_set:
-                continue
-            seen_set.add(r["transaction_id"])
-            t = int(pd.Timestamp(r["event_ts"]).value // 1000)
-            inside = [i for i, x in enumerate(ts) if t - 3600 * US <= x < t]
-            r["amount_1h"] = float(sum(amt[i] for i in inside))
-            r["count_1h"] = len(inside)
-            r["declined_1h"] = sum(1 for i in inside if dec[i])
-            out.append(r)
-            ts.append(t)
-            amt.append(float(r["amount_eur"]))
-            dec.append(bool(r["recorded_decline"]))
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        keep = [i for i, x in enumerate(ts) if x >= wm_us - keep_seconds * US]
-        state.update(([ts[i] for i in keep], [amt[i] for i in keep], [dec[i] for i in keep], sorted(seen_set)))
-        _set_timeout(state, (max(ts) // 1000 + keep_seconds * 1000) if ts else None)
-        if out:
-            yield pd.DataFrame(out)
-
-    return fold
+        known = pd.DataFrame(dict(zip(columns, map(list, state.get if state.exists else [()] * len(columns)))))
+        pdf = pd.concat(list(frames), ignore_index=True).sort_values(["arrival_ts", "event_ts", "transaction_id"], kind="stable")
+        new = pd.DataFrame({"card_id": pdf["card_id"], "at": pdf["event_ts"].astype("datetime64[us]").astype("int64"),
+                            "amount": pdf["amount_eur"].astype(float), "declined": pdf["recorded_decline"].astype(bool),
+                            "transaction_id": pdf["transaction_id"]})
+        both = pd.concat([known, new], ignore_index=True) if len(known) else new.reset_index(drop=True)
+        fresh = ~both.duplicated(["card_id", "transaction_id"]).to_numpy()
+        pdf, both = pdf[fresh[len(known):]], both[fresh]
+        at, card = both["at"].to_numpy("int64"), pd.factorize(both["card_id"], use_na_sentinel=False)[0]
+        for name, value in (("amount_1h", "amount"), ("declined_1h", "declined")):
+            counts, sums = totals_at_arrival(at, both[value].to_numpy(float), len(known), [3600 * US], entity=card, own=False)
+            pdf = pdf.assign(**{name: sums[:, 0], "count_1h": counts[:, 0]})
+        both = both[at >= state.getCurrentWatermarkMs() * 1000 - keep_seconds * US]
+        state.update(tuple(both[c].tolist() for c in columns))
+        _set_timeout(state, int(both["at"].max()) // 1000 + keep_seconds * 1000 if len(both) else None)
+        yield pdf.astype({"declined_1h": "int64"})[schema.fieldNames()]
+
+    group = F.pmod(F.xxhash64("card_id"), F.lit(CARD_GROUPS))
+    return payments.withColumn("_group", group).groupBy("_group").applyInPandasWithState(
+        count, schema, COUNTER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def _late_counters(late: DataFrame, payments: DataFrame) -> DataFrame:
@@ -173,7 +176,7 @@ def stream_decisions(spark: SparkSession, root: str, slices: int = 8, model_vers
                      source: DataFrame | None = None, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Continuous scoring of arriving requests: decisions, DECLINE alerts and enforcement actions.
 
-    Card counters come from per-card state and count only earlier payments of the card
+    Card counters come from the state of groups of cards and count only earlier payments of the card
     that arrived no later than the one being scored. A first query drops repeated requests
     of a transaction, whatever card they name, and this one reads what it wrote.
     Both pass over payments more than three hours late, so all valid requests are also kept as they
@@ -184,8 +187,8 @@ def stream_decisions(spark: SparkSession, root: str, slices: int = 8, model_vers
     out_root, checkpoint = sink or fresh_path(spark, "stream-decisions"), checkpoint or fresh_path(spark, "stream-decisions-ckpt")
     for requests in _requests(spark, root, source, slices):
         first = clean.validate_requests(requests).where("valid").select(*clean.REQUEST_COLUMNS)
-        run_to_end(first.writeStream.format("parquet").option("path", f"{out_root}/arrived").outputMode("append"), f"{checkpoint}/arrived")
         stream_dedup(spark, root, ttl_seconds=3 * 3600, source=first, sink=f"{out_root}/requests", checkpoint=f"{checkpoint}/requests")
+    run_to_end(first.writeStream.format("parquet").option("path", f"{out_root}/arrived").outputMode("append"), f"{checkpoint}/arrived")
     stream = spark.readStream.schema(first.schema).parquet(f"{out_root}/requests").withWatermark("event_ts", "3 hours")
     valid = clean.validate_requests(stream).where("valid").drop("errors", "valid")
     declines = scoring.recorded_declines(lk.raw_decisions)
@@ -194,15 +197,13 @@ def stream_decisions(spark: SparkSession, root: str, slices: int = 8, model_vers
         return scoring.payments_in_eur(payments, lk.fx_rates).join(declines, "transaction_id", "left").withColumn(
             "recorded_decline", F.coalesce("recorded_decline", F.lit(False)))
 
-    priced = with_price(valid)
-    out_schema = T.StructType(priced.schema.fields + [
-        T.StructField("amount_1h", T.DoubleType()), T.StructField("count_1h", T.LongType()),
-        T.StructField("declined_1h", T.LongType())])
-    counted = priced.groupBy("card_id").applyInPandasWithState(
-        _counter_state_fn(), out_schema, COUNTER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    counted = with_card_counters(with_price(valid))
     cards, merchants = lk.card_profiles, lk.merchant_profiles
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0:  # a repeat may come when its payment is no longer remembered
+            decided = spark.read.schema("transaction_id string, batch int").parquet(f"{out_root}/decisions").where(F.col("batch") != batch_id)
+            batch = batch.join(decided, "transaction_id", "left_anti")
         scored = scoring.score(scoring.enrich(batch.drop("recorded_decline"), cards, merchants), model_version)
         scored = scored.persist()
         alerts = scoring.route_alerts(scored)
