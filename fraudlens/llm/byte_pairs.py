@@ -35,7 +35,11 @@ class BytePairs:
         with open(path, "rb") as file:
             self.ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, file)}
         self.tokens = {r: t for t, r in self.ranks.items()}
-        self.decimals = {r: str(r) for r in self.tokens}
+        # By id, so that many are looked up in one step.
+        self._bytes = np.full(max(self.tokens) + 1, None, object)
+        for rank, token in self.tokens.items():
+            self._bytes[rank] = token
+        self._decimals = np.array([str(r) for r in range(len(self._bytes))], object)
         self._pieces = regex.compile(BYTE_LEVEL_PATTERN).findall
         self._pairs = {self.ranks[t[:n]] << 32 | self.ranks[t[n:]]: r
                        for t, r in self.ranks.items() for n in range(1, len(t))
@@ -44,8 +48,12 @@ class BytePairs:
         self._values = np.array([self._pairs[k] for k in self._keys.tolist()], np.int64)
         self._byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(self._bytes[ids].tolist())
+
+    def decimals(self, ids: np.ndarray) -> str:
+        """The ids in decimal digits, joined by commas."""
+        return ",".join(self._decimals[ids].tolist())
 
     def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of each pre-token, as little-endian unsigned 32-bit integers."""
@@ -105,7 +113,8 @@ class BytePairs:
             ids[rows, left], ids[rows, right] = best // width, -1
             after[rows, left], before[rows, follower] = follower, left
             leader = np.where(leader == width, left, leader)
-            for node in (right, left, leader):
+            tree[rows, width + right] = _NONE  # its token is part of the left one now
+            for node in (left, leader):
                 ranks = self._rank(ids[rows, node], ids[rows, after[rows, node]])
                 tree[rows, width + node] = np.where(ranks < _NONE, ranks * width + node, _NONE)
             for node in (right, left, leader):
@@ -175,7 +184,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     @F.arrow_udf("binary")
     def text(ids: pa.Array) -> pa.Array:
         codec = _worker_codec(ranks_path)[0]
-        return pa.array([None if x is None else codec.decode(np.frombuffer(x, "<u4").tolist())
+        return pa.array([None if x is None else codec.decode(np.frombuffer(x, "<u4"))
                          for x in ids.to_pylist()], pa.binary())
 
     return encoded.withColumn("decoded", text("token_ids"))
@@ -190,8 +199,8 @@ def token_digests(spark: SparkSession, root: str, ranks_path: str | None = None)
 
     @F.arrow_udf("string")
     def ids_sha256(ids: pa.Array) -> pa.Array:
-        decimal = _worker_codec(path)[0].decimals.__getitem__
-        return pa.array([hashlib.sha256(",".join(map(decimal, np.frombuffer(x, "<u4").tolist())).encode()).hexdigest()
+        decimals = _worker_codec(path)[0].decimals
+        return pa.array([hashlib.sha256(decimals(np.frombuffer(x, "<u4")).encode()).hexdigest()
                          for x in ids.to_pylist()])
 
     return tokens.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),

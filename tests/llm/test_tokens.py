@@ -118,3 +118,11 @@ def test_cuts_cost_least():
 
         ways = [[at[n + 1] for n in range(9) if bits >> n & 1] for bits in range(512)]
         assert cost(cuts) == min(cost(w) for w in ways if at[-1] - (w[-1] if w else 0) < window)
+
+
+def test_byte_pairs_look_up_ids_in_arrays():
+    codec = byte_pairs.BytePairs(RANKS)
+    ids = np.array([300, 7, 300, max(codec.tokens)], "<u4")
+    assert codec.decimals(ids) == ",".join(map(str, ids.tolist()))
+    assert codec.decode(ids) == b"".join(codec.tokens[i] for i in ids.tolist())
+    assert codec.decimals(ids[:0]) == "" and codec.decode(ids[:0]) == b""
